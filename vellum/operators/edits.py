@@ -49,8 +49,30 @@ def ingest_custom_tags(questions: DataFrame, requests: DataFrame):
     checked = tag_requests_checked(requests)
     pairs = (checked.where(F.col("reason").isNull())
              .groupBy("_key", "custom_tag_name").agg(F.min("input_pos").alias("_first")))
+    stats, new_questions = add_boolean_tags(questions, pairs)
+    j = (checked.join(pairs, ["_key", "custom_tag_name"], "left")
+                .join(stats.withColumnRenamed(KEY, "_key"), ["_key", "custom_tag_name"], "left"))
+    success = (F.col("input_pos") == F.col("_first")) & (F.col("_changed") > 0)
+    outcome = (F.when(F.col("reason").isNotNull(), "rejected")
+                .when(F.col("_n_docs").isNull(), "not found")
+                .when(success, "success").otherwise("already exists"))
+    result = j.select("input_pos", "old_question_id", "custom_tag_name", outcome.alias("outcome"),
+                      F.when(F.col("reason").isNull() & success, F.col("_changed"))
+                      .otherwise(F.lit(0)).cast("bigint").alias("docs_changed"))
+    return result, new_questions
+
+
+def add_boolean_tags(questions: DataFrame, pairs: DataFrame):
+    """Append the requested boolean tags to every version of their key lacking that name.
+
+    ``pairs`` holds one row per ``(_key, custom_tag_name)`` with ``_first``, the
+    request position that orders the tags appended to one document. Returns
+    ``(stats, new_questions)``: per pair the key's document count ``_n_docs``
+    and the number of documents changed ``_changed``; pairs whose key has no
+    document are absent from ``stats``.
+    """
     docs = questions.where(F.col(KEY).isNotNull()).select("_id", KEY, "customTags")
-    cand = (docs.join(pairs.withColumnRenamed("_key", KEY), KEY)
+    cand = (docs.join(pairs.select(F.col("_key").alias(KEY), "custom_tag_name", "_first"), KEY)
             .withColumn("_missing", ~has_tag_named("customTags", F.col("custom_tag_name"))))
     stats = cand.groupBy(KEY, "custom_tag_name").agg(
         F.count(F.lit(1)).alias("_n_docs"), F.count_if("_missing").alias("_changed"))
@@ -60,16 +82,7 @@ def ingest_custom_tags(questions: DataFrame, requests: DataFrame):
     new_tags = added.select("_id", F.concat(
         F.coalesce("customTags", F.array().cast(f"array<{CUSTOM_TAG}>")),
         F.transform("_new", lambda x: _boolean_tag(x["custom_tag_name"]))).alias("customTags"))
-    j = (checked.join(pairs, ["_key", "custom_tag_name"], "left")
-                .join(stats.withColumnRenamed(KEY, "_key"), ["_key", "custom_tag_name"], "left"))
-    success = (F.col("input_pos") == F.col("_first")) & (F.col("_changed") > 0)
-    outcome = (F.when(F.col("reason").isNotNull(), "rejected")
-                .when(F.col("_n_docs").isNull(), "not found")
-                .when(success, "success").otherwise("already exists"))
-    result = j.select("input_pos", "old_question_id", "custom_tag_name", outcome.alias("outcome"),
-                      F.when(F.col("reason").isNull() & success, F.col("_changed"))
-                      .otherwise(F.lit(0)).cast("bigint").alias("docs_changed"))
-    return result, apply_changes(questions, new_tags)
+    return stats, apply_changes(questions, new_tags)
 
 
 def summarize_outcomes(outcomes: DataFrame) -> DataFrame:

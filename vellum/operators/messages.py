@@ -23,15 +23,25 @@ def build_change_messages(questions: DataFrame, client_id: str, entity_type: str
     """One change message per content element of each key's latest version."""
     lq = latest_per_key(questions.select(KEY, "_id", "version", "questionId", "content"),
                         columns=["questionId", "content"])
-    ok = lq.where(F.col("questionId").isNotNull() & (F.col("questionId") != ""))
+    return change_messages(lq, client_id, entity_type, operation, F.lit(now_s))
+
+
+def change_messages(latest: DataFrame, client_id: str, entity_type: str, operation: str,
+                    now_s) -> DataFrame:
+    """Messages from one row per key holding its latest ``questionId`` and ``content``.
+
+    Keys whose latest has a NULL or empty ``questionId`` or no content give no rows.
+    """
+    ok = latest.where(F.col("questionId").isNotNull() & (F.col("questionId") != ""))
     rows = ok.select(KEY, "questionId", F.posexplode("content").alias("content_position", "e"))
+    now = F.lit(now_s) if not isinstance(now_s, F.Column) else now_s
     return rows.select(
         KEY, F.col("content_position").cast("int").alias("content_position"),
         F.lit(client_id).alias("clientId"), F.lit(entity_type).alias("entityType"),
         F.concat("questionId", F.lit("_"), F.coalesce(F.col("e.language"), F.lit(0)).cast("string"))
         .alias("uniqueIdentifier"),
-        F.lit(operation).alias("operationType"), F.lit(now_s).cast("bigint").alias("operationTimestamp"),
-        F.lit(now_s).cast("bigint").alias("messageSentAt"))
+        F.lit(operation).alias("operationType"), now.cast("bigint").alias("operationTimestamp"),
+        now.cast("bigint").alias("messageSentAt"))
 
 
 def message_json(messages: DataFrame) -> DataFrame:
