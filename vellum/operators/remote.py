@@ -9,7 +9,10 @@ partitioning of the input. Nothing is gathered on the driver.
 
 Transport errors are retried with exponential back-off: the wait before retry
 ``k`` (from 0) is ``base_delay * 2**k`` seconds plus 0.1 to 1 s of jitter.
-Results come back as receipts. A task that is retried after an executor loss
+Results come back as receipts, stored once in the shared checkpoint folder
+before they are returned, so later actions on them never call the service
+again; these operators therefore run when called. A task that is retried
+after an executor loss
 calls the service again for its rows, so delivery is at least once; requests
 carry stable ids (document id, batch number, range) for the service to
 deduplicate.
@@ -25,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vellum.session import cut_lineage
+
 DEFAULT_ATTEMPTS = 5
 DEFAULT_BASE_DELAY = 2.0
 
@@ -92,7 +97,7 @@ def deliver_bulk(lines: DataFrame, send: Callable[[str], list], batch_size: int
         if pending:
             yield flush(pending)
 
-    return lines.select(id_col, "action", "body").mapInPandas(run, RECEIPT_SCHEMA)
+    return cut_lineage(lines.select(id_col, "action", "body").mapInPandas(run, RECEIPT_SCHEMA))
 
 
 # ------------------------------------------------------------------ queue
@@ -114,7 +119,7 @@ def publish_messages(messages: DataFrame, send: Callable[[tuple[str, str]], None
                 out.append((key, used, "sent" if error is None else "failed", error))
             yield pd.DataFrame(out, columns=["key", "attempts", "status", "error"])
 
-    return messages.select("key", "value").mapInPandas(run, SEND_SCHEMA)
+    return cut_lineage(messages.select("key", "value").mapInPandas(run, SEND_SCHEMA))
 
 
 # ------------------------------------------------------------------ callbacks
@@ -150,7 +155,7 @@ def call_per_row(requests: DataFrame, call: Callable[[dict], tuple[int, str]], c
             out["error"] = errors
             yield out
 
-    return requests.select(*columns).mapInPandas(run, schema)
+    return cut_lineage(requests.select(*columns).mapInPandas(run, schema))
 
 
 def fetch_documents(requests: DataFrame, call, key: str = "old_question_id",
