@@ -21,15 +21,21 @@ deduplicate.
 from __future__ import annotations
 
 import random
+import sys
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vellum.session import cut_lineage
 
+# The per-batch functions below are shipped to the Python workers by value, so
+# executors need pandas and pyspark but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_ATTEMPTS = 5
 DEFAULT_BASE_DELAY = 2.0
 
