@@ -51,3 +51,29 @@ def is_integer_text(c) -> Column:
     """An optionally signed run of ASCII digits that fits a bigint."""
     c = col_(c)
     return F.coalesce(c.rlike("^[+-]?[0-9]+$"), F.lit(False)) & c.try_cast("bigint").isNotNull()
+
+
+def default_nulls(df, columns: list[str] | None = None):
+    """NULL text becomes ``""`` and NULL numbers become 0 in the named (default: all
+    top-level string and numeric) columns; other columns pass unchanged."""
+    from pyspark.sql import types as T
+    names = set(columns or df.columns)
+    out = []
+    for f in df.schema.fields:
+        if f.name in names and isinstance(f.dataType, T.StringType):
+            out.append(F.coalesce(F.col(f.name), F.lit("")).alias(f.name))
+        elif f.name in names and isinstance(f.dataType, T.NumericType):
+            out.append(F.coalesce(F.col(f.name), F.lit(0).cast(f.dataType)).alias(f.name))
+        else:
+            out.append(F.col(f.name))
+    return df.select(*out)
+
+
+def filter_complete_rows(df, columns: list[str]):
+    """Rows whose named columns are all non-NULL; empty strings pass."""
+    return df.dropna(how="any", subset=columns)
+
+
+def composite_key(parts, separator: str = "_") -> Column:
+    """Parts joined by ``separator``, a NULL part read as ``""`` so positions hold."""
+    return F.concat_ws(separator, *[F.coalesce(col_(p).cast("string"), F.lit("")) for p in parts])
