@@ -181,3 +181,42 @@ __all__ = ["collect_video_tags", "collect_secondary_video_tags", "latest_video_t
            "lookup_legacy_id", "profile_table", "taxonomy_search_keys", "format_tag_pairs", "solution_flags",
            "clean_options", "extract_formulas", "rewrite_video_urls", "approx_keys_per_language",
            "approx_stem_length_quantiles", "empty_strings"]
+
+
+def orphan_solutions(solutions: DataFrame, questions: DataFrame) -> DataFrame:
+    """Solution documents that belong to no stored question version, with the reason.
+
+    Reasons, in the order checked: ``no key`` (NULL ``oldQuestionId``),
+    ``no version`` (NULL ``versionId``), ``no question for key`` and
+    ``version not found``. Both lookups are reduced to distinct keys and
+    distinct ``(key, version)`` pairs before the joins, so a key with many
+    documents costs one row per version.
+    """
+    keys = questions.where(F.col(KEY).isNotNull()).select(KEY).distinct().withColumn("_k", F.lit(True))
+    versions = (questions.where(F.col(KEY).isNotNull() & F.col("version").isNotNull())
+                .select(KEY, F.col("version").alias("versionId")).distinct().withColumn("_v", F.lit(True)))
+    j = (solutions.select("_id", KEY, "versionId")
+         .join(keys, KEY, "left").join(versions, [KEY, "versionId"], "left"))
+    reason = (F.when(F.col(KEY).isNull(), F.lit("no key"))
+               .when(F.col("versionId").isNull(), F.lit("no version"))
+               .when(F.col("_k").isNull(), F.lit("no question for key"))
+               .when(F.col("_v").isNull(), F.lit("version not found")))
+    return j.select("_id", KEY, "versionId", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def solution_language_gaps(questions: DataFrame, solutions: DataFrame) -> DataFrame:
+    """Per key and content language of its latest question, whether the key's latest
+    solution has a non-blank text solution in that language (NULL language reads 0)."""
+    from vellum.functions.text import not_blank
+    lq = latest_per_key(questions.select(KEY, "_id", "version", "content"), columns=["content"])
+    langs = lq.select(KEY, F.explode(F.array_distinct(F.transform(
+        F.coalesce("content", F.array()), lambda e: F.coalesce(e["language"], F.lit(0))))).alias("language"))
+    text_langs = F.array_distinct(F.transform(
+        F.filter(F.coalesce("textSolutions", F.array()), lambda t: not_blank(t["text"])),
+        lambda t: F.coalesce(t["language"], F.lit(0))))
+    ls = latest_per_key(solutions.select(KEY, "_id", "versionId", text_langs.alias("_text")),
+                        version="versionId", columns=["_text"])
+    j = langs.join(ls, KEY, "left")
+    return j.select(F.col(KEY).alias("old_question_id"), F.col("language").cast("int").alias("language"),
+                    F.coalesce(F.array_contains("_text", F.col("language")), F.lit(False))
+                    .alias("has_text_solution"))

@@ -86,6 +86,18 @@ def approx_stem_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_stem_length_quantiles(Tables(spark, root).question_docs)
 
 
+def orphan_solutions(spark: SparkSession, root: str) -> DataFrame:
+    """Solution documents that match no stored question version, with the reason."""
+    t = Tables(spark, root)
+    return ops.orphan_solutions(t.solution_docs, t.question_docs)
+
+
+def solution_language_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Content languages of each key's latest question and whether its latest solution covers them."""
+    t = Tables(spark, root)
+    return ops.solution_language_gaps(t.question_docs, t.solution_docs)
+
+
 # ------------------------------------------------------------ reference SQL
 
 _LISTED = (f"(SELECT DISTINCT old_question_id AS oldQuestionId FROM ({KEY_LIST_SQL}) kl "
@@ -240,3 +252,34 @@ WITH e AS (SELECT unnest(content) AS el FROM question_docs)
 SELECT el.language AS language, length(el.questionStem.text) AS len FROM e
 WHERE el.language IS NOT NULL AND el.questionStem.text IS NOT NULL
 """
+
+
+# Reference SQL for orphan_solutions.
+ORPHAN_SOLUTIONS_SQL = """
+SELECT s._id, s.oldQuestionId, s.versionId,
+       CASE WHEN s.oldQuestionId IS NULL THEN 'no key'
+            WHEN s.versionId IS NULL THEN 'no version'
+            WHEN NOT EXISTS (SELECT 1 FROM question_docs q WHERE q.oldQuestionId = s.oldQuestionId)
+                 THEN 'no question for key'
+            ELSE 'version not found' END AS reason
+FROM solution_docs s
+WHERE s.oldQuestionId IS NULL OR s.versionId IS NULL
+   OR NOT EXISTS (SELECT 1 FROM question_docs q
+                  WHERE q.oldQuestionId = s.oldQuestionId AND q.version = s.versionId)
+"""
+
+# Reference SQL for solution_language_gaps.
+SOLUTION_LANGUAGE_GAPS_SQL = f"""
+WITH lq AS (SELECT oldQuestionId, content, {q.latest_rank()} AS rn
+            FROM question_docs WHERE oldQuestionId IS NOT NULL),
+ls AS (SELECT oldQuestionId, textSolutions, {q.latest_rank('oldQuestionId', 'versionId')} AS rn
+       FROM solution_docs WHERE oldQuestionId IS NOT NULL),
+langs AS (SELECT DISTINCT oldQuestionId, coalesce(e.language, 0) AS language
+          FROM (SELECT oldQuestionId, unnest(content) AS e FROM lq WHERE rn = 1)),
+texts AS (SELECT DISTINCT oldQuestionId, coalesce(t.language, 0) AS language
+          FROM (SELECT oldQuestionId, unnest(textSolutions) AS t FROM ls WHERE rn = 1)
+          WHERE {q.nonblank('t.text')})
+SELECT l.oldQuestionId AS old_question_id, CAST(l.language AS INTEGER) AS language,
+       t.oldQuestionId IS NOT NULL AS has_text_solution
+FROM langs l LEFT JOIN texts t ON t.oldQuestionId = l.oldQuestionId AND t.language = l.language
+"""
