@@ -8,6 +8,7 @@ jobs: UTC clock, adaptive execution with skew-join splitting, and no web UI.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job state, read from the session.
 
     On a cluster this must be ``spark.checkpoint.dir`` pointing at shared
-    storage; it is never invented here. Raises if the session has none.
+    storage; it is never invented there, and a cluster session without it
+    raises. Only a session with a ``local`` master, where every task runs on
+    this machine, gets a fresh temporary folder when none is set.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
-    return path
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="vellum-checkpoint-"))
+    raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -74,4 +79,5 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
