@@ -7,6 +7,9 @@ holds no wire protocol. Rows travel to the function in Arrow batches through
 of concurrent callers is the number of running tasks, bounded by the
 partitioning of the input. Nothing is gathered on the driver.
 
+Within a task, calls run on a small thread pool (``concurrency`` at a time),
+since they wait on the network rather than the CPU; results keep row order.
+
 Transport errors are retried with exponential back-off: the wait before retry
 ``k`` (from 0) is ``base_delay * 2**k`` seconds plus 0.1 to 1 s of jitter.
 Results come back as receipts, stored once in the shared checkpoint folder
@@ -38,6 +41,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_ATTEMPTS = 5
 DEFAULT_BASE_DELAY = 2.0
+DEFAULT_CONCURRENCY = 8
 
 
 def with_retries(call: Callable, payload, attempts: int = DEFAULT_ATTEMPTS,
@@ -54,6 +58,16 @@ def with_retries(call: Callable, payload, attempts: int = DEFAULT_ATTEMPTS,
     return None, attempts, error
 
 
+def _map_calls(call: Callable, payloads: list, attempts: int, base_delay: float,
+               concurrency: int) -> list:
+    """``with_retries`` over ``payloads`` on up to ``concurrency`` threads, in order."""
+    if concurrency <= 1 or len(payloads) <= 1:
+        return [with_retries(call, p, attempts, base_delay) for p in payloads]
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        return list(pool.map(lambda p: with_retries(call, p, attempts, base_delay), payloads))
+
+
 # ------------------------------------------------------------------ bulk index
 
 RECEIPT_SCHEMA = ("doc_id string, batch string, attempts int, status string, error string")
@@ -112,17 +126,17 @@ SEND_SCHEMA = "key string, attempts int, status string, error string"
 
 
 def publish_messages(messages: DataFrame, send: Callable[[tuple[str, str]], None],
-                     attempts: int = DEFAULT_ATTEMPTS,
-                     base_delay: float = DEFAULT_BASE_DELAY) -> DataFrame:
+                     attempts: int = DEFAULT_ATTEMPTS, base_delay: float = DEFAULT_BASE_DELAY,
+                     concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
     """Send one queue message per ``(key, value)`` row; a failed send is recorded and
     the job goes on. Returns ``(key, attempts, status, error)`` per message."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for key, value in zip(pdf["key"], pdf["value"]):
-                _, used, error = with_retries(send, (key, value), attempts, base_delay)
-                out.append((key, used, "sent" if error is None else "failed", error))
+            pairs = list(zip(pdf["key"], pdf["value"]))
+            results = _map_calls(send, pairs, attempts, base_delay, concurrency)
+            out = [(key, used, "sent" if error is None else "failed", error)
+                   for (key, _), (_, used, error) in zip(pairs, results)]
             yield pd.DataFrame(out, columns=["key", "attempts", "status", "error"])
 
     return cut_lineage(messages.select("key", "value").mapInPandas(run, SEND_SCHEMA))
@@ -134,7 +148,8 @@ RESPONSE_FIELDS = "status_code int, response string, attempts int, error string"
 
 
 def call_per_row(requests: DataFrame, call: Callable[[dict], tuple[int, str]], columns: list[str],
-                 attempts: int = DEFAULT_ATTEMPTS, base_delay: float = DEFAULT_BASE_DELAY) -> DataFrame:
+                 attempts: int = DEFAULT_ATTEMPTS, base_delay: float = DEFAULT_BASE_DELAY,
+                 concurrency: int = DEFAULT_CONCURRENCY) -> DataFrame:
     """Call the service once per row with the named columns as a dict.
 
     ``call`` returns ``(status_code, body)``. Adds ``status_code``, ``response``,
@@ -147,8 +162,8 @@ def call_per_row(requests: DataFrame, call: Callable[[dict], tuple[int, str]], c
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             codes, bodies, used_list, errors = [], [], [], []
-            for rec in pdf[columns].to_dict("records"):
-                result, used, error = with_retries(call, rec, attempts, base_delay)
+            records = pdf[columns].to_dict("records")
+            for result, used, error in _map_calls(call, records, attempts, base_delay, concurrency):
                 code, body = result if result is not None else (None, None)
                 codes.append(code)
                 bodies.append(body)
