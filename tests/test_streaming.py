@@ -86,9 +86,14 @@ def test_tag_requests_late_file_revises_success(spark, tmp_out):
 
 def test_tag_requests_stream_matches_batch_on_tables(spark, tmp_out):
     t = Tables(spark, data_dir("sf0.001"))
-    part = F.pmod(F.xxhash64("file_name"), F.lit(3))
-    path = write_parts(t.tag_requests, f"{tmp_out}/r", part, [2, 0, 1])
-    job = run_tag_requests(spark, t.question_docs, path, f"{tmp_out}/work")
+    part = F.pmod(F.xxhash64("file_name"), F.lit(5))
+    path = write_parts(t.tag_requests, f"{tmp_out}/r", part, [2, 0, 4])
+    run_tag_requests(spark, t.question_docs, path, f"{tmp_out}/work", compact_every=2, pushed_keys_limit=3)
+    write_parts(t.tag_requests, f"{tmp_out}/r", part, [1, 3])
+    job = run_tag_requests(spark, t.question_docs, path, f"{tmp_out}/work", compact_every=2,
+                           pushed_keys_limit=3)
+    compacted = os.listdir(f"{tmp_out}/work/tags/pairs_compact")
+    assert {"batch_id=1", "batch_id=3"} <= set(compacted)
     expected, tagged = ingest_custom_tags(t.question_docs, t.tag_requests)
     cols = ["input_pos", "outcome", "docs_changed"]
     assert rows(job.outcomes(), cols) == rows(expected, cols)

@@ -46,9 +46,12 @@ def run_change_messages(spark: SparkSession, questions_path: str, work_root: str
 
 
 def run_tag_requests(spark: SparkSession, questions: DataFrame, requests_path: str, work_root: str,
-                     files_per_trigger: int = 1) -> TagRequestStream:
-    """Apply the custom tag request files that have arrived to ``questions``."""
-    job = TagRequestStream(spark, questions, f"{work_root}/tags")
+                     files_per_trigger: int = 1, **options) -> TagRequestStream:
+    """Apply the custom tag request files that have arrived to ``questions``.
+
+    ``options`` go to ``TagRequestStream`` (``compact_every``, ``pushed_keys_limit``).
+    """
+    job = TagRequestStream(spark, questions, f"{work_root}/tags", **options)
     query = job.start(table_stream(spark, requests_path, TAG_REQUESTS, files_per_trigger),
                       f"{work_root}/checkpoint")
     query.awaitTermination()
