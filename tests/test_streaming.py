@@ -98,3 +98,39 @@ def test_tag_requests_stream_matches_batch_on_tables(spark, tmp_out):
     cols = ["input_pos", "outcome", "docs_changed"]
     assert rows(job.outcomes(), cols) == rows(expected, cols)
     assert rows(job.tagged_questions(), ["_id", "customTags"]) == rows(tagged, ["_id", "customTags"])
+
+
+def test_language_index_replays_a_failed_batch_without_duplicates(spark, tmp_out):
+    from vellum.streaming.index import LanguageIndexStream, table_stream
+    from vellum.schemas import QUESTION_DOCS, SOLUTION_DOCS
+
+    class FailsOnce(LanguageIndexStream):
+        """Stops in the middle of batch 1 the first time, after part of its output is written."""
+        failed = False
+
+        def _process(self, updated, batch_id):
+            if batch_id == 1 and not FailsOnce.failed:
+                FailsOnce.failed = True
+                from vellum.streaming import changelog as log
+                log.write_batch(updated.select("oldQuestionId"), self.out_root, "keys", batch_id)
+                raise RuntimeError("made-up crash in the middle of a batch")
+            super()._process(updated, batch_id)
+
+    t = Tables(spark, data_dir("sf0.001"))
+    qs = write_parts(t.question_docs, f"{tmp_out}/q", F.pmod(F.xxhash64("_id"), F.lit(3)), [0, 1, 2])
+    ss = write_parts(t.solution_docs, f"{tmp_out}/s", F.pmod(F.xxhash64("_id"), F.lit(3)), [0, 1, 2])
+
+    def run():
+        job = FailsOnce(spark, f"{tmp_out}/work/index", "qbank")
+        q = job.start(table_stream(spark, qs, QUESTION_DOCS), table_stream(spark, ss, SOLUTION_DOCS),
+                      f"{tmp_out}/work/checkpoint")
+        try:
+            q.awaitTermination()
+        except Exception:
+            return None
+        return job
+
+    assert run() is None and FailsOnce.failed
+    job = run()
+    full = build_language_documents(t.question_docs, t.solution_docs, "qbank")
+    assert rows(job.index(), full.columns) == rows(full, full.columns)
