@@ -336,3 +336,39 @@ def delete_key_range(pointers: DataFrame, lo: int | None = None, hi: int | None
     counts = counts.select((hi_c - lo_c + 1).cast("bigint").alias("processed"), "deleted",
                            "rows_removed", "rows_left")
     return counts, tagged.where(~gone).drop("_pid")
+
+
+ACTIVE_RECORD = "questionId string, uniqueIdentifier string, version bigint"
+
+
+def audit_active_records(questions: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Compare each cached active-version record with the key's latest question.
+
+    One row per key that has a record or a question document. Verdicts:
+    ``current`` (record version and question id equal the latest document's),
+    ``stale`` (they differ), ``bad record`` (the record is not JSON with a
+    version), ``no document`` (a record for a key without documents) and
+    ``missing record`` (documents but no record). Copies of a record collapse;
+    of two different records for one key the greatest text is taken.
+    """
+    records = (pointers.where(F.col("key").startswith(ACTIVE_PREFIX))
+               .select(digits_to_long(F.substring("key", len(ACTIVE_PREFIX) + 1, 1 << 20)).alias(KEY),
+                       "value")
+               .where(F.col(KEY).isNotNull())
+               .groupBy(KEY).agg(F.max("value").alias("value")))
+    parsed = records.select(KEY, F.lit(True).alias("_rec"),
+                            F.from_json("value", ACTIVE_RECORD).alias("r"))
+    latest = latest_per_key(questions.select(KEY, "_id", "version", "questionId"),
+                            columns=["version", "questionId"]).withColumn("_doc", F.lit(True))
+    j = parsed.join(latest, KEY, "full")
+    rv, lv = F.col("r.version"), F.col("version")
+    verdict = (F.when(F.col("_rec").isNull(), F.lit("missing record"))
+                .when(rv.isNull(), F.lit("bad record"))
+                .when(F.col("_doc").isNull(), F.lit("no document"))
+                .when(rv.eqNullSafe(lv) & F.col("r.questionId").eqNullSafe(F.col("questionId")),
+                      F.lit("current"))
+                .otherwise(F.lit("stale")))
+    return j.select(F.col(KEY).alias("old_question_id"), rv.alias("record_version"),
+                    lv.alias("latest_version"),
+                    F.when(rv.isNotNull(), F.col("r.questionId")).alias("record_question_id"),
+                    F.col("questionId").alias("latest_question_id"), verdict.alias("verdict"))

@@ -86,6 +86,12 @@ def hot_key_report(spark: SparkSession, root: str, k: int = DEFAULT_TOP_K) -> Da
     return repair.hot_key_report(Tables(spark, root).question_docs, k)
 
 
+def audit_active_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each cached active-version record against the key's latest question document."""
+    t = Tables(spark, root)
+    return repair.audit_active_records(t.question_docs, t.version_pointers)
+
+
 def near_copy_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of identical documents of one key stored under different ids."""
     return repair.near_copy_documents(Tables(spark, root).question_docs)
@@ -423,3 +429,32 @@ SELECT CAST(max(hi) - max(lo) + 1 AS BIGINT) AS processed,
        count(*) FILTER (WHERE NOT coalesce(pid BETWEEN lo AND hi, false)) AS rows_left
 FROM t, b
 """
+
+
+# Reference SQL for audit_active_records.
+ACTIVE_RECORDS_SQL = f"""
+WITH rec AS (
+  SELECT CAST(substr(key, {len('qbank.q.activeVersion.') + 1}) AS BIGINT) AS k, max(value) AS value
+  FROM version_pointers
+  WHERE starts_with(key, 'qbank.q.activeVersion.')
+    AND regexp_full_match(substr(key, {len('qbank.q.activeVersion.') + 1}), '[0-9]+')
+  GROUP BY 1
+),
+r AS (
+  SELECT k, TRY_CAST(CASE WHEN json_valid(value) THEN json_extract(value, '$.version') END AS BIGINT) AS rv,
+         CASE WHEN json_valid(value) THEN json_extract_string(value, '$.questionId') END AS rq
+  FROM rec
+),
+lq AS (SELECT oldQuestionId AS k, version, questionId, {q.latest_rank()} AS rn
+       FROM question_docs WHERE oldQuestionId IS NOT NULL)
+SELECT coalesce(r.k, lq.k) AS old_question_id, r.rv AS record_version, lq.version AS latest_version,
+       CASE WHEN r.rv IS NULL THEN NULL ELSE r.rq END AS record_question_id,
+       lq.questionId AS latest_question_id,
+       CASE WHEN r.k IS NULL THEN 'missing record'
+            WHEN r.rv IS NULL THEN 'bad record'
+            WHEN lq.k IS NULL THEN 'no document'
+            WHEN r.rv IS NOT DISTINCT FROM lq.version AND r.rq IS NOT DISTINCT FROM lq.questionId
+                 THEN 'current'
+            ELSE 'stale' END AS verdict
+FROM r FULL JOIN (SELECT * FROM lq WHERE rn = 1) lq ON r.k = lq.k
+"""
