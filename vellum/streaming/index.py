@@ -46,10 +46,13 @@ def table_stream(spark: SparkSession, path: str, ddl: str, files_per_trigger: in
 
 
 def _doc_ids(content: str = "content", qid: str = "questionId"):
+    """The distinct search ids of one question version, sorted, so versions with the
+    same ids give equal arrays and the per-key set of them stays small."""
     q = F.coalesce(F.col(qid), F.lit(""))
-    return F.transform(F.coalesce(F.col(content), F.array()),
-                       lambda e: F.concat(q, F.lit("_"), F.coalesce(e["language"], F.lit(0))
-                                          .cast("string")))
+    ids = F.transform(F.coalesce(F.col(content), F.array()),
+                      lambda e: F.concat(q, F.lit("_"), F.coalesce(e["language"], F.lit(0))
+                                         .cast("string")))
+    return F.array_sort(F.array_distinct(ids))
 
 
 def latest_state(questions: DataFrame, solutions: DataFrame) -> DataFrame:
