@@ -141,3 +141,70 @@ def test_upsert_video_tag(spark, root):
     got = [(r.oldQuestionId, r._id, r.outcome, list(r.vtags) if r.vtags is not None else None)
            for r in edits.upsert_video_tag(spark, root).collect()]
     same(got, expected)
+
+
+def test_demote_duplicate_active(spark, root):
+    docs = [d for d in rows(root, "question_docs") if d["status"] == 2 and d["oldQuestionId"] is not None]
+    keep = latest_by_key(docs)
+    expected = [(d["_id"], d["oldQuestionId"], d["version"], 2 if keep[d["oldQuestionId"]] is d else 3)
+                for d in docs]
+    got = versions.demote_duplicate_active(spark, root).select("_id", "oldQuestionId", "version", "new_status")
+    same([tuple(r) for r in got.collect()], expected)
+
+
+def test_lock_latest_version(spark, root):
+    keys = set()
+    for r in rows(root, "tag_requests"):
+        oid = (r["old_question_id"] or "").strip(WHITESPACE)
+        if re.fullmatch(r"[0-9]+", oid):
+            keys.add(int(oid))
+    docs = [d for d in rows(root, "question_docs") if d["oldQuestionId"] in keys]
+    latest = latest_by_key(docs)
+    expected = [(d["_id"], d["oldQuestionId"], 2 if latest[d["oldQuestionId"]] is d else d["questionQualityStatus"],
+                 latest[d["oldQuestionId"]] is d) for d in docs]
+    got = versions.lock_latest_version(spark, root).select("_id", "oldQuestionId", "questionQualityStatus", "locked")
+    same([tuple(r) for r in got.collect()], expected)
+
+
+def test_ingest_custom_tags(spark, root):
+    docs = rows(root, "question_docs")
+    by_key = {}
+    for d in docs:
+        if d["oldQuestionId"] is not None:
+            by_key.setdefault(d["oldQuestionId"], []).append(d)
+    reqs = sorted((r for r in rows(root, "tag_requests") if r["custom_tag_name"] is not None),
+                  key=lambda r: r["input_pos"])
+    seen, expected = {}, []
+    for r in reqs:
+        oid, name = (r["old_question_id"] or "").strip(WHITESPACE), r["custom_tag_name"]
+        if not re.fullmatch(r"[0-9]+", oid) or name in ("", "nan"):
+            expected.append((r["input_pos"], "rejected", 0))
+            continue
+        k = int(oid)
+        if k not in by_key:
+            expected.append((r["input_pos"], "not found", 0))
+            continue
+        if (k, name) in seen:
+            expected.append((r["input_pos"], "already exists", 0))
+            continue
+        changed = sum(1 for d in by_key[k] if not any(t["tag_name"] == name for t in (d["customTags"] or [])))
+        seen[(k, name)] = changed
+        expected.append((r["input_pos"], "success" if changed else "already exists", changed))
+    got = edits.ingest_custom_tags(spark, root).select("input_pos", "outcome", "docs_changed").collect()
+    same([tuple(r) for r in got], expected)
+
+
+def test_clone_missing_solutions(spark, root):
+    latest = latest_by_key(rows(root, "question_docs"))
+    sols = rows(root, "solution_docs")
+    pairs = {(s["questionId"], s["versionId"]) for s in sols}
+    donors = latest_by_key(sols, "versionId")
+    expected = []
+    for k, top in latest.items():
+        if top["version"] is None or not top["questionId"]:
+            continue
+        if (top["questionId"], top["version"]) in pairs or k not in donors:
+            continue
+        expected.append((k, top["questionId"], top["version"], donors[k]["_id"]))
+    got = versions.clone_missing_solutions(spark, root).select("oldQuestionId", "questionId", "versionId", "donor_id")
+    same([tuple(r) for r in got.collect()], expected)
