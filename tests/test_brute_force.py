@@ -46,7 +46,7 @@ def same(got, expected):
     assert a == b, (list((a - b).elements())[:3], list((b - a).elements())[:3])
 
 
-@pytest.fixture(scope="module", params=["sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
     return data_dir(request.param)
 
@@ -208,3 +208,36 @@ def test_clone_missing_solutions(spark, root):
         expected.append((k, top["questionId"], top["version"], donors[k]["_id"]))
     got = versions.clone_missing_solutions(spark, root).select("oldQuestionId", "questionId", "versionId", "donor_id")
     same([tuple(r) for r in got.collect()], expected)
+
+
+def test_language_documents_core_fields(spark, root):
+    from vellum.plans import search
+
+    def nonblank(s):
+        return s is not None and s.strip(WHITESPACE) != ""
+
+    def tag(tags, name):
+        hit = [t for t in (tags or []) if t["name"] is not None and t["name"].lower() == name.lower()]
+        return (hit[0]["value"] or "") if hit else ""
+
+    latest = latest_by_key(rows(root, "question_docs"))
+    sols = latest_by_key(rows(root, "solution_docs"), "versionId")
+    expected = []
+    for k, q in latest.items():
+        s = sols.get(k)
+        text = bool(s) and any(nonblank(t["text"]) for t in (s["textSolutions"] or []))
+        vtag = bool(s) and any(nonblank(v.get("vTag")) or nonblank(v.get("vTag2"))
+                               for v in (s["videoSolutions"] or []) if v is not None)
+        bot = bool(s) and len(s["structuredTextSolutions"] or []) > 0
+        for pos, e in enumerate(q["content"] or []):
+            lang = e["language"] or 0
+            opts = [o["text"].strip(WHITESPACE) for o in (e["options"] or [])
+                    if o is not None and o["text"] is not None]
+            stream = tag(q["oldTags"], "streamName")
+            expected.append((f'{q["questionId"] or ""}_{lang}', pos, k, q["version"] or 0, lang,
+                             tag(q["oldTags"], "className"), [stream] if stream else [],
+                             [o for o in opts if o], bool(e["hasTextSolution"]) or text, vtag, bot))
+    cols = ["_id", "content_position", "old_question_id", "current_version_id", "language", "class",
+            "stream", "options", "has_text_solution", "has_vtag", "has_bot_solution"]
+    got = search.build_language_documents(spark, root).select(*cols).collect()
+    same([tuple(list(x) if isinstance(x, list) else x for x in r) for r in got], expected)
