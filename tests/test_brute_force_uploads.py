@@ -114,3 +114,62 @@ def test_dedupe_change_requests_first(spark, root):
         expected.append((first["input_pos"], first["file_name"], first["old_question_id"], len(g) - 1))
     got = uploads.dedupe_change_requests(spark, root).select("input_pos", "file_name", "old_question_id", "n_dropped")
     same([tuple(r) for r in got.collect()], expected)
+
+
+def listed_keys(root):
+    return {r.old_question_id for r in uploads.read_key_list(*root).collect() if r.old_question_id is not None}
+
+
+def test_collect_and_latest_video_tags(spark, root):
+    from vellum.plans import reports
+    keys = listed_keys((spark, root))
+    docs = {}
+    for d in rows(root, "solution_docs"):
+        if d["oldQuestionId"] in keys:
+            docs.setdefault(d["oldQuestionId"], []).append(d)
+
+    def joined(values):
+        vals = sorted({v for v in values if v is not None})
+        return ", ".join(vals) if vals else "NA"
+
+    expected = []
+    for k, ds in docs.items():
+        vids = [v for d in ds for v in (d["videoSolutions"] or []) if v is not None]
+        expected.append((k, joined(d["questionId"] for d in ds), joined(v["vTag"] for v in vids),
+                         joined(v["vTag2"] for v in vids)))
+    got = reports.collect_video_tags(spark, root).select("old_question_id", "question_ids", "vtags", "vtags2")
+    same([tuple(r) for r in got.collect()], expected)
+
+    expected = []
+    for k, ds in docs.items():
+        top = max(ds, key=lambda d: (d["versionId"] if d["versionId"] is not None else 0, d["_id"]))
+        version = top["versionId"] if top["versionId"] is not None else 0   # absent reads 0
+        vids = top["videoSolutions"] or []
+        if not vids:
+            expected.append((k, None, top["_id"], version, "NA", "NA"))
+        for i, v in enumerate(vids):
+            v = v or {"vTag": None, "vTag2": None}
+            expected.append((k, i, top["_id"], version, v["vTag"] if v["vTag"] is not None else "NA",
+                             v["vTag2"] if v["vTag2"] is not None else "NA"))
+    got = reports.latest_video_tags(spark, root).select("old_question_id", "position", "_id", "version_id",
+                                                         "vtag", "vtag2")
+    same([tuple(r) for r in got.collect()], expected)
+
+
+def test_pending_work_and_key_ranges(spark, root):
+    by_file = {}
+    for r in rows(root, "tag_requests"):
+        by_file.setdefault(r["file_name"], []).append(r["input_pos"])
+    n = uploads.DEFAULT_RESUME_N
+    expected = [(p, f, i + 1) for f, ps in by_file.items() for i, p in enumerate(sorted(ps)) if i + 1 > n]
+    got = uploads.pending_work(spark, root).select("input_pos", "file_name", "ordinal")
+    same([tuple(r) for r in got.collect()], expected)
+
+    ids = [r["id"] for r in rows(root, "legacy_questions")]
+    lo, hi, size = min(ids), max(ids), uploads.DEFAULT_RANGE_SIZE
+    expected = []
+    for s in range(lo, hi + 1, size):
+        e = min(s + size - 1, hi)
+        expected.append((s, e, sum(1 for i in ids if s <= i <= e)))
+    got = uploads.plan_key_ranges(spark, root).select("range_start", "range_end", "n_ids")
+    same([tuple(r) for r in got.collect()], expected)
