@@ -103,3 +103,63 @@ def test_failure_ledger_and_duplicate_keys(spark, root):
     expected = [(k, n) for k, n in counts.items() if n > 1]
     got = uploads.find_duplicate_keys(spark, root).select("old_question_id", "n")
     same([tuple(r) for r in got.collect()], expected)
+
+
+def test_latest_version_and_backup(spark, root):
+    from vellum.plans import versions
+    docs = rows(root, "question_docs")
+    groups = {}
+    for d in docs:
+        if d["oldQuestionId"] is not None:
+            groups.setdefault(d["oldQuestionId"], []).append(d)
+
+    def top(ds):
+        return max(ds, key=lambda d: (d["version"] is not None, d["version"] or 0, d["_id"]))
+
+    expected = [(k, top(ds)["_id"], top(ds)["questionId"], top(ds)["version"], top(ds)["status"], len(ds))
+                for k, ds in groups.items()]
+    got = versions.latest_version(spark, root).select(
+        "oldQuestionId", "_id", "questionId", "version", "status", "n_versions")
+    same([tuple(r) for r in got.collect()], expected)
+
+    keys = {int(o) for r in rows(root, "tag_requests") if r["custom_tag_name"] is not None
+            for o in [(r["old_question_id"] or "").strip(WHITESPACE)] if re.fullmatch(r"[0-9]+", o)}
+
+    def as_lists(arr):
+        return [None if e is None else list(e.values()) for e in (arr or [])]
+
+    expected = [(k, t["_id"], t["questionId"], t["version"], as_lists(t["customTags"]), as_lists(t["taxonomyData"]))
+                for k, ds in groups.items() if k in keys for t in [top(ds)]]
+    got = edits.backup_latest_arrays(spark, root).collect()
+    same([(r.oldQuestionId, r._id, r.questionId, r.version,
+           [None if e is None else list(e) for e in r.customTags],
+           [None if e is None else list(e) for e in r.taxonomyData]) for r in got], expected)
+
+
+def test_export_mapping_profile_and_outcome_totals(spark, root):
+    from vellum.plans import reports
+    parsed = uploads.parse_taxonomy_tsv(spark, root).collect()
+    numeric = sorted((int(r.question_id), r) for r in parsed if re.fullmatch(r"[0-9]+", r.question_id))
+    expected = [(i + 1, q, r.taxonomy_id, r.class_id, r.subject_id, r.topic_id, r.subtopic_id, r.concept_id, r.tag)
+                for i, (q, r) in enumerate(numeric)]
+    got = uploads.export_taxonomy_mapping(spark, root).select(
+        "rank", "question_id", "taxonomy_id", "class_id", "subject_id", "topic_id", "subtopic_id", "concept_id", "tag")
+    same([tuple(r) for r in got.collect()], expected)
+
+    table = pq.read_table(f"{root}/question_docs.parquet")
+    expected = [(i + 1, name, table.column(name).null_count, table.num_rows - table.column(name).null_count)
+                for i, name in enumerate(table.column_names)]
+    got = reports.profile_table(spark, root).select("ordinal", "column_name", "n_rows", "n_filled").collect()
+    same([(r.ordinal, r.column_name, table.num_rows - r.n_filled, r.n_filled) for r in got], expected)
+    assert {r.n_rows for r in got} == {table.num_rows}
+
+    outcomes = edits.ingest_custom_tags(spark, root).collect()
+    total = len(outcomes)
+    per = Counter(r.outcome for r in outcomes)
+    changed = Counter()
+    for r in outcomes:
+        changed[r.outcome] += r.docs_changed
+    expected = [(o, n, changed[o], round(n / total, 12)) for o, n in per.items()]
+    expected.append(("total", total, sum(changed.values()), 1.0))
+    got = edits.summarize_release_outcomes(spark, root).select("outcome", "n_rows", "docs_changed", "share")
+    same([(r[0], r[1], r[2], round(r[3], 12)) for r in got.collect()], expected)
