@@ -28,9 +28,19 @@ def _keyed(questions: DataFrame, keys: DataFrame | None) -> DataFrame:
     return docs
 
 
-def new_object_id(*parts: Column) -> Column:
-    """A 24-hex id derived from the given parts, stable across reruns."""
-    return F.substring(F.sha2(F.concat_ws("|", *[p.cast("string") for p in parts]), 256), 1, 24)
+def new_object_id(*parts: Column, now_ms: int | None = None) -> Column:
+    """A 24-hex id derived from the given parts, stable across reruns.
+
+    With ``now_ms`` the id is shaped like a document-store object id: eight hex
+    digits of the insertion time in seconds, then sixteen derived from the
+    parts, so a document inserted now sorts after every document stored
+    before it.
+    """
+    digest = F.sha2(F.concat_ws("|", *[p.cast("string") for p in parts]), 256)
+    if now_ms is None:
+        return F.substring(digest, 1, 24)
+    stamp = F.lpad(F.lower(F.hex(F.lit(now_ms // 1000))), 8, "0")
+    return F.concat(stamp, F.substring(digest, 1, 16))
 
 
 # ------------------------------------------------------------ latest picks
@@ -114,8 +124,12 @@ def _latest_publishable(questions: DataFrame, extra: list[str] | None = None) ->
                     (F.col("questionId") != ""))
 
 
-def clone_missing_solutions(questions: DataFrame, solutions: DataFrame):
-    """Copy the newest solution under the latest question version when none matches it."""
+def clone_missing_solutions(questions: DataFrame, solutions: DataFrame, now_ms: int | None = None):
+    """Copy the newest solution under the latest question version when none matches it.
+
+    With ``now_ms`` the copies get ids stamped with that time, so among
+    solutions of one version the copy, being the newest document, wins ties.
+    """
     need = _latest_publishable(questions).join(
         solutions.select("questionId", F.col("versionId").alias("version")),
         ["questionId", "version"], "left_anti")
@@ -123,7 +137,7 @@ def clone_missing_solutions(questions: DataFrame, solutions: DataFrame):
     donors = latest_per_key(solutions, KEY, "versionId", "_id", columns=donor_cols)
     d = donors.select(KEY, *[F.col(c).alias(f"_d_{c}") for c in donor_cols])
     clones = need.join(d, KEY)
-    new_id = new_object_id(F.col("_d__id"), F.col("questionId"), F.col("version"))
+    new_id = new_object_id(F.col("_d__id"), F.col("questionId"), F.col("version"), now_ms=now_ms)
     result = clones.select(KEY, "questionId", F.col("version").alias("versionId"),
                            F.col("_d__id").alias("donor_id"), new_id.alias("_id"))
     rows = clones.select(*[

@@ -52,10 +52,10 @@ def retire_active_status(spark: SparkSession, root: str) -> DataFrame:
     return repair.retire_active(t.question_docs, uploads.listed_keys(t.upload_lines))[0]
 
 
-def clone_missing_solutions(spark: SparkSession, root: str) -> DataFrame:
+def clone_missing_solutions(spark: SparkSession, root: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
     """Solution copies made for latest question versions that have no solution."""
     t = Tables(spark, root)
-    return repair.clone_missing_solutions(t.question_docs, t.solution_docs)[0]
+    return repair.clone_missing_solutions(t.question_docs, t.solution_docs, now_ms)[0]
 
 
 def publish_version_pointers(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +103,7 @@ def repair_versions(questions: DataFrame, solutions: DataFrame, pointers: DataFr
     Returns the three repaired tables.
     """
     _, q2 = repair.reset_active_version(questions, now_ms)
-    _, s2 = repair.clone_missing_solutions(q2, solutions)
+    _, s2 = repair.clone_missing_solutions(q2, solutions, now_ms)
     _, p2 = repair.publish_version_pointers(q2, pointers)
     return q2, s2, p2
 
@@ -251,8 +251,9 @@ need AS (SELECT * FROM lq WHERE NOT EXISTS (
 donor AS (SELECT * FROM (SELECT *, {_SRANK} AS rn FROM {solutions} WHERE oldQuestionId IS NOT NULL) y
           WHERE rn = 1),
 clones AS (SELECT need.oldQuestionId, need.questionId, need.version AS versionId, donor._id AS donor_id,
+                  printf('%08x', {NOW} // 1000) ||
                   substr(sha256(donor._id || '|' || need.questionId || '|' || CAST(need.version AS VARCHAR)),
-                         1, 24) AS _id
+                         1, 16) AS _id
            FROM need JOIN donor USING (oldQuestionId))"""
 
 
