@@ -163,3 +163,62 @@ def test_export_mapping_profile_and_outcome_totals(spark, root):
     expected.append(("total", total, sum(changed.values()), 1.0))
     got = edits.summarize_release_outcomes(spark, root).select("outcome", "n_rows", "docs_changed", "share")
     same([(r[0], r[1], r[2], round(r[3], 12)) for r in got.collect()], expected)
+
+
+def test_near_copies_retire_and_promote(spark, root):
+    import json as _json
+    from vellum.plans import versions
+    docs = rows(root, "question_docs")
+
+    def body(d):
+        return _json.dumps({k: v for k, v in d.items() if k != "_id"}, sort_keys=True, default=str)
+
+    groups = {}
+    for d in docs:
+        if d["oldQuestionId"] is not None:
+            groups.setdefault((d["oldQuestionId"], body(d)), []).append(d["_id"])
+    expected = [(k, min(ids), sorted(ids)[1:], len(ids)) for (k, _), ids in groups.items() if len(ids) >= 2]
+    got = versions.near_copy_documents(spark, root).collect()
+    same([(r.oldQuestionId, r.keep_id, list(r.copy_ids), r.n) for r in got], expected)
+
+    keys = {r.old_question_id for r in uploads.read_key_list(spark, root).collect() if r.old_question_id is not None}
+    by_key = {}
+    for d in docs:
+        if d["oldQuestionId"] in keys:
+            by_key.setdefault(d["oldQuestionId"], []).append(d)
+    expected = [(d["_id"], k, 3, len(ds)) for k, ds in by_key.items() for d in ds if d["status"] == 2]
+    got = versions.retire_active_status(spark, root).select("_id", "oldQuestionId", "new_status", "n_key_docs")
+    same([tuple(r) for r in got.collect()], expected)
+
+    expected = []
+    for k in keys:
+        ds = by_key.get(k)
+        if not ds:
+            expected.append((k, "not found", None, None))
+        else:
+            top = max(ds, key=lambda d: (d["version"] is not None, d["version"] or 0, d["_id"]))
+            expected.append((k, "promoted", top["_id"], top["version"]))
+    got = versions.promote_latest_to_active(spark, root).select("oldQuestionId", "outcome", "source_id", "version")
+    same([tuple(r) for r in got.collect()], expected)
+
+
+def test_change_messages(spark, root):
+    from vellum.plans import messages
+    latest = {}
+    for d in rows(root, "question_docs"):
+        k = d["oldQuestionId"]
+        rank = (d["version"] is not None, d["version"] or 0, d["_id"])
+        if k is not None and (k not in latest or rank > latest[k][0]):
+            latest[k] = (rank, d)
+    expected = []
+    for k, (_, d) in latest.items():
+        if not d["questionId"]:
+            continue
+        for i, e in enumerate(d["content"] or []):
+            lang = (e or {}).get("language") or 0
+            expected.append((k, i, messages.DEFAULT_CLIENT_ID, messages.DEFAULT_ENTITY_TYPE,
+                             f'{d["questionId"]}_{lang}', "UPSERT", messages.DEFAULT_NOW_S, messages.DEFAULT_NOW_S))
+    got = messages.build_change_messages(spark, root).select(
+        "oldQuestionId", "content_position", "clientId", "entityType", "uniqueIdentifier", "operationType",
+        "operationTimestamp", "messageSentAt")
+    same([tuple(r) for r in got.collect()], expected)
