@@ -29,13 +29,15 @@ def test_language_index_survives_restart_and_matches_batch(spark, tmp_out):
     s_part = F.pmod(F.xxhash64("_id", F.lit(3)), F.lit(4))
     qs = write_parts(t.question_docs, f"{tmp_out}/q", q_part, [3, 1])
     ss = write_parts(t.solution_docs, f"{tmp_out}/s", s_part, [0])
-    first = run_language_index(spark, qs, ss, f"{tmp_out}/work", "qbank")
+    first = run_language_index(spark, qs, ss, f"{tmp_out}/work", "qbank", snapshot_every=2)
     partial = build_language_documents(spark.read.parquet(qs), spark.read.parquet(ss), "qbank")
     assert rows(first.index(), INDEX_COLUMNS) == rows(partial, INDEX_COLUMNS)
     # The rest arrives; the job resumes from its checkpoint.
     write_parts(t.question_docs, f"{tmp_out}/q", q_part, [0, 2])
     write_parts(t.solution_docs, f"{tmp_out}/s", s_part, [1, 2, 3])
-    job = run_language_index(spark, qs, ss, f"{tmp_out}/work", "qbank")
+    job = run_language_index(spark, qs, ss, f"{tmp_out}/work", "qbank", snapshot_every=2)
+    snapshots = os.listdir(f"{tmp_out}/work/index/docs_snapshot")
+    assert {"batch_id=1", "batch_id=3"} <= set(snapshots)
     full = build_language_documents(t.question_docs, t.solution_docs, "qbank")
     got = job.index().drop()
     assert rows(got, full.columns) == rows(full, full.columns)
@@ -50,9 +52,10 @@ def test_change_messages_stream_matches_batch(spark, tmp_out):
     t = Tables(spark, data_dir("sf0.001"))
     part = F.pmod(F.xxhash64("_id"), F.lit(3))
     qs = write_parts(t.question_docs, f"{tmp_out}/q", part, [2])
-    run_change_messages(spark, qs, f"{tmp_out}/work", "c", "question")
+    run_change_messages(spark, qs, f"{tmp_out}/work", "c", "question", snapshot_every=2)
     write_parts(t.question_docs, f"{tmp_out}/q", part, [0, 1])
-    job = run_change_messages(spark, qs, f"{tmp_out}/work", "c", "question")
+    job = run_change_messages(spark, qs, f"{tmp_out}/work", "c", "question", snapshot_every=2)
+    assert os.path.isdir(f"{tmp_out}/work/messages/messages_snapshot/batch_id=1")
     cols = ["oldQuestionId", "content_position", "uniqueIdentifier", "operationType"]
     expected = build_change_messages(t.question_docs, "c", "question", "UPSERT", 0)
     got = job.messages()

@@ -23,9 +23,9 @@ STREAM_MESSAGE_COLUMNS = ["oldQuestionId", "content_position", "uniqueIdentifier
 
 def run_language_index(spark: SparkSession, questions_path: str, solutions_path: str,
                        work_root: str, source_root: str = DEFAULT_SOURCE_ROOT,
-                       files_per_trigger: int = 1) -> LanguageIndexStream:
+                       files_per_trigger: int = 1, snapshot_every: int = 20) -> LanguageIndexStream:
     """Bring the language index under ``work_root`` up to date with the arrived files."""
-    job = LanguageIndexStream(spark, f"{work_root}/index", source_root)
+    job = LanguageIndexStream(spark, f"{work_root}/index", source_root, snapshot_every)
     query = job.start(table_stream(spark, questions_path, QUESTION_DOCS, files_per_trigger),
                       table_stream(spark, solutions_path, SOLUTION_DOCS, files_per_trigger),
                       f"{work_root}/checkpoint")
@@ -36,9 +36,10 @@ def run_language_index(spark: SparkSession, questions_path: str, solutions_path:
 def run_change_messages(spark: SparkSession, questions_path: str, work_root: str,
                         client_id: str = DEFAULT_CLIENT_ID, entity_type: str = DEFAULT_ENTITY_TYPE,
                         operation: str = DEFAULT_OPERATION,
-                        files_per_trigger: int = 1) -> ChangeMessageStream:
+                        files_per_trigger: int = 1, snapshot_every: int = 20) -> ChangeMessageStream:
     """Emit change messages for every key whose latest document changed in the arrived files."""
-    job = ChangeMessageStream(spark, f"{work_root}/messages", client_id, entity_type, operation)
+    job = ChangeMessageStream(spark, f"{work_root}/messages", client_id, entity_type, operation,
+                              snapshot_every=snapshot_every)
     query = job.start(table_stream(spark, questions_path, QUESTION_DOCS, files_per_trigger),
                       f"{work_root}/checkpoint")
     query.awaitTermination()

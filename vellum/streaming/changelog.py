@@ -9,7 +9,9 @@ which were all committed before this one started.
 
 Readers fold the logs: for keyed snapshots, the rows of each key's latest
 batch stand (``rows_of_latest_batch``); for per-row results, the latest row
-per key (``latest_rows``).
+per key (``latest_rows``). Every few batches the fold itself is stored as a
+snapshot, so a reader reads one snapshot and a bounded number of batch
+folders however long the stream has run (``current``).
 """
 
 from __future__ import annotations
@@ -49,11 +51,65 @@ def latest_rows(log: DataFrame, key: list[str]) -> DataFrame:
     return log.join(last, [*key, BATCH]).drop(BATCH)
 
 
-def rows_of_latest_batch(rows: DataFrame, touched: DataFrame, key: str) -> DataFrame:
+def rows_of_latest_batch(rows: DataFrame, touched: DataFrame, key: str,
+                         keep_batch: bool = False) -> DataFrame:
     """Rows written for each key by the latest batch that touched the key.
 
     ``touched`` lists ``(key, batch_id)`` for every batch that rewrote a key,
     including batches that left it with no rows, so such keys drop out.
     """
     last = touched.groupBy(key).agg(F.max(BATCH).alias(BATCH))
-    return rows.join(last, [key, BATCH]).drop(BATCH)
+    out = rows.join(last, [key, BATCH])
+    return out if keep_batch else out.drop(BATCH)
+
+
+SNAPSHOT_ORIGIN = "origin_batch"
+
+
+def snapshot_before(batch_id: int, every: int) -> int | None:
+    """The last snapshot batch before ``batch_id``; snapshots are taken at ids n with
+    ``(n + 1) % every == 0``."""
+    c = (batch_id // every) * every - 1
+    return c if c >= 0 else None
+
+
+def fold(spark: SparkSession, root: str, rows_log: str, keys_log: str, key: str, upto: int,
+         base: int | None, keep_batch: bool = False) -> DataFrame:
+    """Each key's latest rows among batches up to ``upto``, starting from snapshot ``base``.
+
+    The snapshot holds every row of the fold at ``base`` with the batch that
+    wrote it, so only the batch folders after it are read.
+    """
+    rows = spark.read.parquet(log_path(root, rows_log))
+    keys = spark.read.parquet(log_path(root, keys_log))
+    lo = base if base is not None else EMPTY_BATCH - 1
+    rows = rows.where((F.col(BATCH) > lo) & (F.col(BATCH) <= upto))
+    keys = keys.where((F.col(BATCH) > lo) & (F.col(BATCH) <= upto))
+    if base is not None:
+        snap = spark.read.parquet(f"{log_path(root, rows_log + '_snapshot')}/{BATCH}={base}")
+        snap = snap.withColumnRenamed(SNAPSHOT_ORIGIN, BATCH).select(*rows.columns)
+        keys = keys.unionByName(snap.select(key, BATCH).distinct())
+        rows = rows.unionByName(snap)
+    return rows_of_latest_batch(rows, keys, key, keep_batch)
+
+
+def write_snapshot_if_due(spark: SparkSession, root: str, rows_log: str, keys_log: str, key: str,
+                          batch_id: int, every: int) -> None:
+    """At every ``every``-th batch, store the fold so far; call after the batch's logs.
+
+    Readers use a snapshot only once a later batch has been written, so a
+    snapshot cut short by a stop is never read before its replay rewrites it.
+    """
+    if batch_id < 0 or (batch_id + 1) % every:
+        return
+    folded = fold(spark, root, rows_log, keys_log, key, batch_id, snapshot_before(batch_id, every),
+                  keep_batch=True).withColumnRenamed(BATCH, SNAPSHOT_ORIGIN)
+    folded.write.mode("overwrite").parquet(f"{log_path(root, rows_log + '_snapshot')}/{BATCH}={batch_id}")
+
+
+def current(spark: SparkSession, root: str, rows_log: str, keys_log: str, key: str,
+            every: int) -> DataFrame:
+    """The fold over every batch written so far, from the last complete snapshot on."""
+    last = spark.read.parquet(log_path(root, keys_log)).agg(F.max(BATCH)).first()[0]
+    last = EMPTY_BATCH if last is None else last
+    return fold(spark, root, rows_log, keys_log, key, last, snapshot_before(last, every))

@@ -93,10 +93,12 @@ def removed_ids(updated: DataFrame, docs: DataFrame) -> DataFrame:
 class LanguageIndexStream:
     """Keeps the per-language search index current from question and solution streams."""
 
-    def __init__(self, spark: SparkSession, out_root: str, source_root: str = ""):
+    def __init__(self, spark: SparkSession, out_root: str, source_root: str = "",
+                 snapshot_every: int = 20):
         self.spark = spark
         self.out_root = out_root
         self.source_root = source_root
+        self.snapshot_every = snapshot_every
 
     def _process(self, updated: DataFrame, batch_id: int) -> None:
         updated = cut_lineage(updated)
@@ -105,6 +107,8 @@ class LanguageIndexStream:
         log.write_batch(removed_ids(updated, docs), self.out_root, "deletes", batch_id)
         log.write_batch(updated.select(F.col(KEY).alias("old_question_id")), self.out_root,
                         "keys", batch_id)
+        log.write_snapshot_if_due(self.spark, self.out_root, "docs", "keys", "old_question_id",
+                                  batch_id, self.snapshot_every)
         docs.unpersist()
 
     def start(self, questions: DataFrame, solutions: DataFrame, checkpoint: str,
@@ -118,9 +122,8 @@ class LanguageIndexStream:
 
     def index(self) -> DataFrame:
         """The index now: the rows of each key's latest rebuild."""
-        docs = self.spark.read.parquet(log.log_path(self.out_root, "docs"))
-        keys = self.spark.read.parquet(log.log_path(self.out_root, "keys"))
-        return log.rows_of_latest_batch(docs, keys, "old_question_id")
+        return log.current(self.spark, self.out_root, "docs", "keys", "old_question_id",
+                           self.snapshot_every)
 
     def deletes(self) -> DataFrame:
         """Every delete emitted, with the batch that emitted it."""
@@ -137,7 +140,8 @@ class ChangeMessageStream:
     """
 
     def __init__(self, spark: SparkSession, out_root: str, client_id: str, entity_type: str,
-                 operation: str = "UPSERT", clock=time.time):
+                 operation: str = "UPSERT", clock=time.time, snapshot_every: int = 20):
+        self.snapshot_every = snapshot_every
         self.spark = spark
         self.out_root = out_root
         self.client_id = client_id
@@ -155,6 +159,8 @@ class ChangeMessageStream:
         log.write_batch(msgs, self.out_root, "messages", batch_id)
         log.write_batch(message_json(msgs), self.out_root, "outbox", batch_id)
         log.write_batch(updated.select(KEY), self.out_root, "keys", batch_id)
+        log.write_snapshot_if_due(self.spark, self.out_root, "messages", "keys", KEY, batch_id,
+                                  self.snapshot_every)
         msgs.unpersist()
 
     def start(self, questions: DataFrame, checkpoint: str,
@@ -171,6 +177,4 @@ class ChangeMessageStream:
 
     def messages(self) -> DataFrame:
         """The last message per content element of each key's latest document."""
-        msgs = self.spark.read.parquet(log.log_path(self.out_root, "messages"))
-        keys = self.spark.read.parquet(log.log_path(self.out_root, "keys"))
-        return log.rows_of_latest_batch(msgs, keys, KEY)
+        return log.current(self.spark, self.out_root, "messages", "keys", KEY, self.snapshot_every)
