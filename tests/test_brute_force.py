@@ -106,13 +106,14 @@ def test_audit_version_stores(spark, root):
     same([tuple(r) for r in versions.audit_version_stores(spark, root).collect()], expected)
 
 
-def test_upsert_video_tag(spark, root):
+@pytest.mark.parametrize("field,source", [("vTag", "v_tag"), ("vTag2", "v_tag2")])
+def test_upsert_video_tag(spark, root, field, source):
     changes = {}
     for r in rows(root, "tag_requests"):
-        if r["v_tag"] is None:
+        if r[source] is None:
             continue
         oid = r["old_question_id"].strip(WHITESPACE) if r["old_question_id"] is not None else ""
-        value = r["v_tag"].strip(WHITESPACE)
+        value = r[source].strip(WHITESPACE)
         if not re.fullmatch(r"[0-9]+", oid) or value in ("", "nan"):
             continue
         if int(oid) not in changes or r["input_pos"] > changes[int(oid)][0]:
@@ -127,19 +128,20 @@ def test_upsert_video_tag(spark, root):
             continue
         for d in by_key[k]:
             vids = [dict(e) if e is not None else None for e in (d["videoSolutions"] or [])]
-            first = next((i for i, e in enumerate(vids) if e is not None and e["vTag"] is not None), None)
+            first = next((i for i, e in enumerate(vids) if e is not None and e.get(field) is not None), None)
             empty = next((i for i, e in enumerate(vids)
                           if e is not None and all(x is None for x in e.values())), None)
             if first is not None:
-                outcome = "skipped" if vids[first]["vTag"] == v else "updated"
-                vids[first]["vTag"] = v
+                outcome = "skipped" if vids[first][field] == v else "updated"
+                vids[first][field] = v
             elif empty is not None:
-                vids[empty]["vTag"], outcome = v, "updated"
+                vids[empty][field], outcome = v, "updated"
             else:
-                vids, outcome = vids + [{"vTag": v}], "added"
-            expected.append((k, d["_id"], outcome, [e["vTag"] if e is not None else None for e in vids]))
-    got = [(r.oldQuestionId, r._id, r.outcome, list(r.vtags) if r.vtags is not None else None)
-           for r in edits.upsert_video_tag(spark, root).collect()]
+                vids, outcome = vids + [{field: v}], "added"
+            expected.append((k, d["_id"], outcome, [e.get(field) if e is not None else None for e in vids]))
+    job, listed = (edits.upsert_video_tag, "vtags") if field == "vTag" else (edits.upsert_video_tag2, "vtags2")
+    got = [(r.oldQuestionId, r._id, r.outcome, list(r[listed]) if r[listed] is not None else None)
+           for r in job(spark, root).collect()]
     same(got, expected)
 
 
