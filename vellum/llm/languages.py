@@ -28,7 +28,9 @@ SAMPLE_ROWS = 4000
 CENTROIDS = 4
 
 #: A text is rejected when its cosine is below this part of the lowest one in its language's sample.
+#: Texts with fewer n-grams than LONG lie farther from any centroid, and get down to half that limit.
 MARGIN = 0.5
+LONG = 400
 
 _GRAMS = ((0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D), (0x27D4EB2F, 0x165667B1))
 
@@ -135,9 +137,10 @@ def predicted(text: Column, model: LanguageModel | None) -> Column:
         for start in range(0, len(texts), 512):
             found = {k: c for k, t in enumerate(texts[start:start + 512], start) if (c := gram_counts(t)) is not None}
             if found and model:
-                best, cosine = model.predict(np.stack([*found.values()]).astype(np.float32))
-                at = [*found]
-                score[at], rejected[at] = cosine, cosine < model.lowest[best]
+                at, counts = [*found], np.stack([*found.values()]).astype(np.float32)
+                best, cosine = model.predict(counts)
+                score[at] = cosine
+                rejected[at] = cosine < model.lowest[best] * np.clip(counts.sum(axis=1) / LONG, 0.5, 1)
                 for k, b in zip(at, best):
                     lang[k] = model.languages[b]
         return pd.DataFrame({"lang_pred": lang, "score": score, "rejected": rejected})

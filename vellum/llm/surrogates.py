@@ -5,7 +5,8 @@ network: digits stay digits, letters stay letters of the same case, and two
 different values never get the same surrogate. Names get invented names that
 match gender and script. Those are drawn by a keyed hash, so all names of the
 corpus are checked for collisions first, and drawn longer until there are none.
-The same value has the same surrogate everywhere.
+The same value has the same surrogate everywhere. Names are found after a form of
+address, which also tells the gender.
 """
 
 from __future__ import annotations
@@ -75,14 +76,15 @@ def permuted(value: int, size: int, key: bytes, label: str) -> int:
 
 
 def reformatted(value: str, key: bytes, kind: str) -> str:
-    """Permute a value among all values with digits and letters in the same places."""
+    """Permute a value's digits and letters; its other characters stay, so a number keeps its surrogate in any notation."""
     sizes = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in value]
     starts = ["0" if c.isdigit() else "A" if c.isupper() else "a" for c in value]
     number, size = 0, 1
     for c, base, start in zip(value, sizes, starts):
         if base > 1:
             number, size = number * base + ord(c) - ord(start), size * base
-    number, found = permuted(number, size, key, f"{kind}:{re.sub('[a-z]', 'a', re.sub('[0-9]', '0', value))}"), []
+    form = "".join(start for base, start in zip(sizes, starts) if base > 1)
+    number, found = permuted(number, size, key, f"{kind}:{form}"), []
     for c, base, start in zip(reversed(value), reversed(sizes), reversed(starts)):
         number, digit = divmod(number, base)
         found.append(chr(ord(start) + digit) if base > 1 else c)
