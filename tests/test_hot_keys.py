@@ -2,10 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from vellum.operators import backfill, edits, repair
 from vellum.operators.ordering import ordinal
 from vellum.operators.versions import dedupe_by_position, flag_latest, latest_per_key
+from vellum.plans.versions import select_versions
+from vellum.schemas import CONTENT, TAXONOMY
 
 
 def skewed_rows(n=30000, seed=3):
@@ -44,3 +48,54 @@ def test_ordinal_and_dedupe_with_a_hot_group(spark):
     first = {r.key: r.input_pos for r in dedupe_by_position(df, ["key"], keep="first").collect()}
     assert first == {k: min(i for i, (_, kk, _) in enumerate(data) if kk == k) for k in first}
     assert df.select(F.countDistinct("key")).first()[0] == len(first)
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.shuffle.partitions": "32",
+}
+
+
+@pytest.fixture()
+def skewed_tables(spark):
+    """Documents of which one key holds a third, and a session that splits skewed joins early."""
+    tags = "array<struct<tag_name:string,value:string,tag_type:string>>"
+    docs = spark.createDataFrame(skewed_rows(), "_id string, oldQuestionId bigint, version bigint").select(
+        "*", F.pmod(F.xxhash64("_id"), F.lit(4)).cast("int").alias("status"), F.lit(1).cast("long").alias("updatedAt"),
+        F.lit(1).alias("questionQualityStatus"),
+        F.array(F.struct(F.sha2("_id", 256).alias("tag_name"), F.lit("v").alias("value"), F.lit("t").alias("tag_type")))
+        .cast(tags).alias("customTags"),
+        F.from_json(F.lit('[{"language":1}]'), f"array<{CONTENT}>").alias("content"),
+        F.lit(None).cast(f"array<{TAXONOMY}>").alias("taxonomyData")).repartition(16)
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    yield docs, docs.select("oldQuestionId").distinct()
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def merged(docs, keys):
+    legacy = keys.select(F.col("oldQuestionId").alias("qns_id"), F.lit(1).alias("language"), *[
+        F.lit("x").alias(c) for c in ("learning_objective", "mismatched", "display_answer", "display_options")])
+    return backfill.merged_content(docs, legacy)
+
+
+def tagged(docs, keys):
+    return edits.add_boolean_tags(docs, keys.select(F.col("oldQuestionId").alias("_key"), F.lit("t").alias("custom_tag_name"),
+                                                    F.lit(1).alias("_first")))[0]
+
+
+def released(docs, keys):
+    return edits.apply_release(docs, keys.select("oldQuestionId", F.lit("t").alias("taxonomy_id"), F.lit("g").alias("tag"),
+                                                 F.lit(None).cast(TAXONOMY).alias("_element")))[0]
+
+
+@pytest.mark.parametrize("job", [
+    lambda docs, keys: repair.reset_active_version(docs, 1)[0], lambda docs, keys: repair.retire_active(docs, keys)[0],
+    select_versions, merged, tagged, released], ids=["reset", "retire", "select", "merge", "tag", "release"])
+def test_hot_key_joins_are_split(skewed_tables, job):
+    result = job(*skewed_tables)
+    result.collect()
+    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()

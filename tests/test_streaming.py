@@ -5,10 +5,12 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.fixtures import _fill
 from vellum.operators.edits import ingest_custom_tags
 from vellum.operators.messages import build_change_messages
 from vellum.operators.search import build_language_documents
 from vellum.plans.streams import run_change_messages, run_language_index, run_tag_requests
+from vellum.schemas import QUESTION_DOCS, SOLUTION_DOCS, struct_type
 from vellum.sources.tables import Tables
 from vellum.streaming.index import INDEX_COLUMNS
 
@@ -41,13 +43,47 @@ def test_language_index_survives_restart_and_matches_batch(spark, tmp_out):
     full = build_language_documents(t.question_docs, t.solution_docs, "qbank")
     got = job.index().drop()
     assert rows(got, full.columns) == rows(full, full.columns)
-    # Every id that left the index was deleted, and no live id was.
+    # Every id that left the index was deleted.
     deleted = {r._id for r in job.deletes().where("batch_id >= 0").collect()}
     live = {r._id for r in got.select("_id").collect()}
     before = {r._id for r in partial.select("_id").collect()}
     assert before - live <= deleted
 
 
+def question(_id, key, version, question_id, *languages):
+    return _filled({"_id": _id, "oldQuestionId": key, "version": version, "questionId": question_id,
+                    "content": [{"language": n} for n in languages]})
+
+
+def _filled(row):
+    return _fill(row, struct_type(QUESTION_DOCS))
+
+
+def arriving(spark, folder, *batches):
+    """Write each batch of question rows as one file; they arrive in this order."""
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, struct_type(QUESTION_DOCS)).coalesce(1).write.parquet(f"{folder}/part={k:03d}")
+    return f"{folder}/part=*/*.parquet"
+
+
+def test_ids_that_another_key_holds_are_not_deleted(spark, tmp_out):
+    # Keys 1 and 2 share the id "_1" until key 1 moves on; key 2 then moves on too.
+    qs = arriving(spark, f"{tmp_out}/q", [question("a", 1, 1, "", 1), question("b", 2, 1, "", 1)],
+                  [question("c", 1, 2, "q1", 1)], [question("d", 2, 2, "q2", 1)], [question("e", 2, 3, "q2", 1)])
+    ss = f"{tmp_out}/s"
+    spark.createDataFrame([], struct_type(SOLUTION_DOCS)).write.parquet(ss)
+    deletes = run_language_index(spark, qs, ss, f"{tmp_out}/work", "qbank", snapshot_every=2).deletes()
+    assert [(r.batch_id, r.old_question_id, r._id) for r in deletes.collect()] == [(2, 2, "_1")]
+
+
+def test_no_message_when_the_latest_document_stays(spark, tmp_out):
+    qs = arriving(spark, f"{tmp_out}/q", [question("b", 1, 5, "q1", 1), question("x", 2, 1, "q2", 1)],
+                  [question("a", 1, 4, "q1", 1)], [question("y", 2, 2, "q2", 1)], [question("z", 2, 1, "q2", 1)])
+    run_change_messages(spark, qs, f"{tmp_out}/work", "c", "question", snapshot_every=2)
+    sent = spark.read.parquet(f"{tmp_out}/work/messages/outbox").where("batch_id >= 0").collect()
+    assert sorted((r.batch_id, r.key) for r in sent) == [(0, "q1_1"), (0, "q2_1"), (2, "q2_1")]
+
+
 def test_change_messages_stream_matches_batch(spark, tmp_out):
     t = Tables(spark, data_dir("sf0.001"))
     part = F.pmod(F.xxhash64("_id"), F.lit(3))
@@ -91,12 +127,11 @@ def test_tag_requests_stream_matches_batch_on_tables(spark, tmp_out):
     t = Tables(spark, data_dir("sf0.001"))
     part = F.pmod(F.xxhash64("file_name"), F.lit(5))
     path = write_parts(t.tag_requests, f"{tmp_out}/r", part, [2, 0, 4])
-    run_tag_requests(spark, t.question_docs, path, f"{tmp_out}/work", compact_every=2, pushed_keys_limit=3)
+    run_tag_requests(spark, t.question_docs, path, f"{tmp_out}/work", compact_every=2)
     write_parts(t.tag_requests, f"{tmp_out}/r", part, [1, 3])
-    job = run_tag_requests(spark, t.question_docs, path, f"{tmp_out}/work", compact_every=2,
-                           pushed_keys_limit=3)
-    compacted = os.listdir(f"{tmp_out}/work/tags/pairs_compact")
-    assert {"batch_id=1", "batch_id=3"} <= set(compacted)
+    job = run_tag_requests(spark, t.question_docs, path, f"{tmp_out}/work", compact_every=2)
+    for name in ("pairs_latest", "outcomes_latest"):
+        assert {"batch_id=1", "batch_id=3"} <= set(os.listdir(f"{tmp_out}/work/tags/{name}"))
     expected, tagged = ingest_custom_tags(t.question_docs, t.tag_requests)
     cols = ["input_pos", "outcome", "docs_changed"]
     assert rows(job.outcomes(), cols) == rows(expected, cols)
@@ -105,7 +140,6 @@ def test_tag_requests_stream_matches_batch_on_tables(spark, tmp_out):
 
 def test_language_index_replays_a_failed_batch_without_duplicates(spark, tmp_out):
     from vellum.streaming.index import LanguageIndexStream, table_stream
-    from vellum.schemas import QUESTION_DOCS, SOLUTION_DOCS
 
     class FailsOnce(LanguageIndexStream):
         """Stops in the middle of batch 1 the first time, after part of its output is written."""

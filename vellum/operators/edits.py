@@ -10,11 +10,12 @@ Every edit returns ``(result, new_table)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.tags import has_tag_named
 from vellum.functions.text import digits_to_long, is_blank, trim_ws
+from vellum.operators.skew import splittable
 from vellum.operators.versions import dedupe_by_position, flag_latest, latest_per_key
 from vellum.schemas import CUSTOM_TAG, TAXONOMY, VIDEO
 from vellum.sinks.snapshots import apply_changes
@@ -72,8 +73,9 @@ def add_boolean_tags(questions: DataFrame, pairs: DataFrame):
     document are absent from ``stats``.
     """
     docs = questions.where(F.col(KEY).isNotNull()).select("_id", KEY, "customTags")
-    cand = (docs.join(pairs.select(F.col("_key").alias(KEY), "custom_tag_name", "_first"), KEY)
-            .withColumn("_missing", ~has_tag_named("customTags", F.col("custom_tag_name"))))
+    wanted = splittable(pairs.select(F.col("_key").alias(KEY), "custom_tag_name", "_first"))
+    cand = splittable(docs.join(wanted, KEY).withColumn(
+        "_missing", ~has_tag_named("customTags", F.col("custom_tag_name"))))
     stats = cand.groupBy(KEY, "custom_tag_name").agg(
         F.count(F.lit(1)).alias("_n_docs"), F.count_if("_missing").alias("_changed"))
     added = (cand.where("_missing").groupBy("_id").agg(
@@ -87,13 +89,12 @@ def add_boolean_tags(questions: DataFrame, pairs: DataFrame):
 
 def summarize_outcomes(outcomes: DataFrame) -> DataFrame:
     """Rows and documents changed per outcome, a total row, and each outcome's share."""
-    per = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"),
-                                          F.sum("docs_changed").cast("bigint").alias("docs_changed"))
-    total = outcomes.agg(F.count(F.lit(1)).alias("n_rows"),
-                         F.coalesce(F.sum("docs_changed"), F.lit(0)).cast("bigint").alias("docs_changed"))
-    all_rows = per.unionByName(total.select(F.lit("total").alias("outcome"), "n_rows", "docs_changed"))
-    n_total = outcomes.agg(F.count(F.lit(1))).scalar()
-    return all_rows.withColumn("share", (F.col("n_rows") / n_total).cast("double"))
+    totals = outcomes.rollup("outcome").agg(
+        F.grouping("outcome").alias("_total"), F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.sum("docs_changed"), F.lit(0)).cast("bigint").alias("docs_changed"))
+    return totals.select(F.when(F.col("_total") == 1, F.lit("total")).otherwise(F.col("outcome")).alias("outcome"),
+                         "n_rows", "docs_changed",
+                         (F.col("n_rows") / F.max("n_rows").over(Window.partitionBy())).alias("share"))
 
 
 def remove_custom_tag(questions: DataFrame, name: str, keys: DataFrame | None = None):
@@ -158,9 +159,9 @@ def apply_release(questions: DataFrame, release: DataFrame):
 
     Returns ``(result, new_questions)``.
     """
-    docs = questions.join(release.select(KEY), KEY, "left_semi").select(
+    docs = questions.join(splittable(release.select(KEY)), KEY, "left_semi").select(
         "_id", KEY, "version", "taxonomyData", "customTags", "questionQualityStatus")
-    flagged = flag_latest(docs).join(release, KEY)
+    flagged = flag_latest(docs).join(splittable(release), KEY)
     tax = F.coalesce("taxonomyData", F.array().cast(f"array<{TAXONOMY}>"))
     matches = F.exists(tax, lambda e: e["taxonomyId"] == F.col("taxonomy_id"))
     matches = F.coalesce(matches, F.lit(False))
@@ -174,7 +175,7 @@ def apply_release(questions: DataFrame, release: DataFrame):
     edited = flagged.select("_id", KEY, F.when(matches, "replaced").otherwise("appended").alias("tax_action"),
                             tag_added.alias("tag_added"), quality.alias("questionQualityStatus"),
                             new_tax.alias("taxonomyData"), new_tags.alias("customTags"), "is_latest")
-    result = edited.select("_id", KEY, "tax_action", "tag_added", "questionQualityStatus")
+    result = edited.select("_id", KEY, "tax_action", "tag_added", "questionQualityStatus", "is_latest")
     changes = edited.select("_id", "taxonomyData", "customTags", "questionQualityStatus")
     return result, apply_changes(questions, changes)
 
@@ -187,7 +188,7 @@ def release_counters(release: DataFrame, result: DataFrame) -> DataFrame:
     per_key = k.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("_found").isNotNull()).alias("found"))
     per_doc = result.agg(F.count(F.lit(1)).alias("documents_updated"),
                          F.count_if("tag_added").alias("tags_added"),
-                         F.count_if(F.col("questionQualityStatus") == 2).alias("locked"))
+                         F.count_if("is_latest").alias("locked"))
     return per_key.select("keys", "found", (F.col("keys") - F.col("found")).alias("not_found")).join(per_doc)
 
 
@@ -195,14 +196,13 @@ def preview_changes(before: DataFrame, after: DataFrame, fields: list[str], key:
     """One row per (key, field) whose value differs NULL-safely, with JSON of both sides."""
     b = before.select(key, *[F.col(f).alias(f"_old_{f}") for f in fields])
     a = after.select(key, *[F.col(f).alias(f"_new_{f}") for f in fields])
-    j = b.join(a, key)
-    rows = None
-    for f in fields:
+
+    def row(f: str) -> Column:
         old, new = F.col(f"_old_{f}"), F.col(f"_new_{f}")
-        sel = j.where(~old.eqNullSafe(new)).select(
-            key, F.lit(f).alias("field"), _as_json(old).alias("old_value"), _as_json(new).alias("new_value"))
-        rows = sel if rows is None else rows.unionByName(sel)
-    return rows
+        return F.when(~old.eqNullSafe(new), F.struct(F.lit(f).alias("field"), _as_json(old).alias("old_value"),
+                                                     _as_json(new).alias("new_value")))
+
+    return b.join(a, key).select(key, F.inline(F.array_compact(F.array(*map(row, fields)))))
 
 
 def _as_json(c: Column) -> Column:

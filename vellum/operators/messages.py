@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.operators.ordering import ordinal
@@ -18,27 +18,32 @@ NO_QUESTION_ID = "No questionId found"
 NO_LANGUAGES = "No languages found in content"
 
 
+def content_languages() -> Column:
+    """The language of every content element; texts and options are not read for it."""
+    return F.col("content.language").alias("languages")
+
+
 def build_change_messages(questions: DataFrame, client_id: str, entity_type: str,
                           operation: str, now_s: int) -> DataFrame:
     """One change message per content element of each key's latest version."""
-    lq = latest_per_key(questions.select(KEY, "_id", "version", "questionId", "content"),
-                        columns=["questionId", "content"])
+    lq = latest_per_key(questions.select(KEY, "_id", "version", "questionId", content_languages()),
+                        columns=["questionId", "languages"])
     return change_messages(lq, client_id, entity_type, operation, F.lit(now_s))
 
 
 def change_messages(latest: DataFrame, client_id: str, entity_type: str, operation: str,
                     now_s) -> DataFrame:
-    """Messages from one row per key holding its latest ``questionId`` and ``content``.
+    """Messages from one row per key holding its latest ``questionId`` and content ``languages``.
 
     Keys whose latest has a NULL or empty ``questionId`` or no content give no rows.
     """
     ok = latest.where(F.col("questionId").isNotNull() & (F.col("questionId") != ""))
-    rows = ok.select(KEY, "questionId", F.posexplode("content").alias("content_position", "e"))
+    rows = ok.select(KEY, "questionId", F.posexplode("languages").alias("content_position", "language"))
     now = F.lit(now_s) if not isinstance(now_s, F.Column) else now_s
     return rows.select(
         KEY, F.col("content_position").cast("int").alias("content_position"),
         F.lit(client_id).alias("clientId"), F.lit(entity_type).alias("entityType"),
-        F.concat("questionId", F.lit("_"), F.coalesce(F.col("e.language"), F.lit(0)).cast("string"))
+        F.concat("questionId", F.lit("_"), F.coalesce("language", F.lit(0)).cast("string"))
         .alias("uniqueIdentifier"),
         F.lit(operation).alias("operationType"), now.cast("bigint").alias("operationTimestamp"),
         now.cast("bigint").alias("messageSentAt"))
@@ -55,12 +60,10 @@ def build_callback_requests(questions: DataFrame, keys: DataFrame, client_id: st
     """One request per distinct non-NULL language of each key's latest version, else a failure row."""
     keys = keys.select(KEY).distinct()
     docs = questions.join(keys, KEY, "left_semi")
-    lq = latest_per_key(docs.select(KEY, "_id", "version", "questionId", "content"),
-                        columns=["questionId", "content"])
+    lq = latest_per_key(docs.select(KEY, "_id", "version", "questionId", content_languages()),
+                        columns=["questionId", "languages"])
     j = keys.join(lq.withColumn("_found", F.lit(True)), KEY, "left")
-    langs = F.array_sort(F.array_distinct(F.filter(F.transform(F.coalesce("content", F.array()),
-                                                               lambda e: e["language"]),
-                                                   lambda x: x.isNotNull())))
+    langs = F.coalesce(F.array_sort(F.array_distinct(F.array_compact("languages"))), F.array().cast("array<int>"))
     reason = (F.when(F.col("_found").isNull(), F.lit(NO_DOCUMENT))
                .when(F.col("questionId").isNull() | (F.col("questionId") == ""), F.lit(NO_QUESTION_ID))
                .when(F.size(langs) == 0, F.lit(NO_LANGUAGES)))

@@ -105,7 +105,8 @@ def render_field(text: Column, heading: str, links: Column) -> Column:
 def json_string(c: Column) -> Column:
     """The text as a JSON string literal, with ``<``, ``>``, ``&``, U+2028 and
     U+2029 written as Unicode escapes."""
-    quoted = F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(c))
+    quoted = F.substr(listed, F.lit(2), F.char_length(listed) - 2)
     for ch, esc in (("<", "\\u003c"), (">", "\\u003e"), ("&", "\\u0026"),
                     ("\u2028", "\\u2028"), ("\u2029", "\\u2029")):
         quoted = F.replace(quoted, F.lit(ch), F.lit(esc))

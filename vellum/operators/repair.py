@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.text import digits_to_long
+from vellum.operators.skew import splittable
 from vellum.operators.versions import flag_latest, latest_per_key, version_rank
 from vellum.sinks.snapshots import apply_changes
 
@@ -72,7 +73,7 @@ def reset_active_version(questions: DataFrame, now_ms: int, keys: DataFrame | No
     docs = _keyed(questions, keys).select("_id", KEY, "version", "status", "updatedAt")
     latest = docs.groupBy(KEY).agg(
         F.max_by(F.struct("version", "status"), version_rank()).alias("_l"))
-    j = docs.join(latest, KEY)
+    j = docs.join(splittable(latest), KEY)
     differs = ~F.col("version").eqNullSafe(F.col("_l.version"))
     latest_inactive = ~F.coalesce(F.col("_l.status") == 2, F.lit(False))
     changed = differs | latest_inactive
@@ -104,7 +105,7 @@ def retire_active(questions: DataFrame, keys: DataFrame):
     """Every status-2 document of the listed keys, latest included, becomes 3."""
     docs = _keyed(questions, keys).select("_id", KEY, "status")
     counts = docs.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_key_docs"))
-    result = (docs.where(F.col("status") == 2).join(counts, KEY)
+    result = (docs.where(F.col("status") == 2).join(splittable(counts), KEY)
                   .select("_id", KEY, F.lit(3).cast("int").alias("new_status"), "n_key_docs"))
     changes = result.select("_id", F.col("new_status").alias("status"))
     return result, apply_changes(questions, changes)
@@ -133,17 +134,13 @@ def clone_missing_solutions(questions: DataFrame, solutions: DataFrame, now_ms:
     need = _latest_publishable(questions).join(
         solutions.select("questionId", F.col("versionId").alias("version")),
         ["questionId", "version"], "left_anti")
-    donor_cols = [c for c in solutions.columns if c != KEY]
-    donors = latest_per_key(solutions, KEY, "versionId", "_id", columns=donor_cols)
-    d = donors.select(KEY, *[F.col(c).alias(f"_d_{c}") for c in donor_cols])
-    clones = need.join(d, KEY)
-    new_id = new_object_id(F.col("_d__id"), F.col("questionId"), F.col("version"), now_ms=now_ms)
-    result = clones.select(KEY, "questionId", F.col("version").alias("versionId"),
-                           F.col("_d__id").alias("donor_id"), new_id.alias("_id"))
-    rows = clones.select(*[
-        (new_id if c == "_id" else F.col("questionId") if c == "questionId"
-         else F.col("version") if c == "versionId" else F.col(KEY) if c == KEY
-         else F.col(f"_d_{c}")).alias(c) for c in solutions.columns])
+    donors = latest_per_key(solutions.select(KEY, "versionId", "_id"), KEY, "versionId", "_id", columns=["_id"])
+    new_id = new_object_id(F.col("donor_id"), F.col("questionId"), F.col("version"), now_ms=now_ms)
+    result = need.join(donors.withColumnRenamed("_id", "donor_id"), KEY).select(
+        KEY, "questionId", F.col("version").alias("versionId"), "donor_id", new_id.alias("_id"))
+    changed = ["_id", KEY, "questionId", "versionId"]
+    rows = (solutions.withColumnRenamed("_id", "donor_id").drop(*changed)
+            .join(result, "donor_id").select(*solutions.columns))
     return result, solutions.unionByName(rows)
 
 
@@ -282,12 +279,12 @@ def near_copy_documents(questions: DataFrame) -> DataFrame:
 def promote_latest(questions: DataFrame, keys: DataFrame, target: DataFrame | None = None):
     """Replace each found key's rows in ``target`` with its latest document under a new ``_id``."""
     keys = keys.select(KEY).distinct()
-    cols = [c for c in questions.columns if c != KEY]
-    lq = latest_per_key(questions.join(keys, KEY, "left_semi"), columns=cols)
+    lq = latest_per_key(questions.select(KEY, "_id", "version").join(keys, KEY, "left_semi"), columns=["_id", "version"])
     result = keys.join(lq.select(KEY, F.col("_id").alias("source_id"), "version"), KEY, "left").select(
         KEY, F.when(F.col("source_id").isNotNull(), "promoted").otherwise("not found").alias("outcome"),
         "source_id", "version")
-    inserted = lq.withColumn("_id", new_object_id(F.lit("active"), F.col("_id"))).select(*questions.columns)
+    inserted = (questions.join(lq.select("_id"), "_id", "left_semi").select(*questions.columns)
+                .withColumn("_id", new_object_id(F.lit("active"), F.col("_id"))))
     if target is None:
         return result, inserted
     kept = target.join(lq.select(KEY), KEY, "left_anti")
@@ -314,12 +311,13 @@ def refresh_recent_snapshot(questions: DataFrame, now_ms: int, seed: int,
         docs = docs.where(F.col(KEY) >= lo)
     if hi is not None:
         docs = docs.where(F.col(KEY) <= hi)
-    cols = [c for c in questions.columns if c != KEY]
-    lq = latest_per_key(docs, columns=cols).withColumn("updatedAt", recent_stamp(F.col(KEY), seed, now_ms))
+    lq = latest_per_key(docs.select(KEY, "_id", "version"), columns=["_id", "version"]).withColumn(
+        "updatedAt", recent_stamp(F.col(KEY), seed, now_ms))
     result = lq.select(KEY, "_id", "version", "updatedAt",
                        F.timestamp_millis("updatedAt").alias("updatedAtTTL"))
     new_questions = apply_changes(questions, lq.select("_id", "updatedAt"))
-    copies = lq.select(*questions.columns).withColumn("updatedAtTTL", F.timestamp_millis("updatedAt"))
+    copies = (questions.drop("updatedAt").join(lq.select("_id", "updatedAt"), "_id").select(*questions.columns)
+              .withColumn("updatedAtTTL", F.timestamp_millis("updatedAt")))
     if snapshot is None:
         return result, new_questions, copies
     kept = snapshot.join(copies.select(KEY), KEY, "left_anti")
@@ -337,9 +335,7 @@ def delete_key_range(pointers: DataFrame, lo: int | None = None, hi: int | None
     Returns ``(counts, new_pointers)``. Missing bounds default to the smallest
     and largest list id in the table.
     """
-    pid = F.when(F.col("key").rlike(LIST_KEY_PATTERN),
-                 F.substring_index("key", ".", -1).try_cast("bigint"))
-    tagged = pointers.withColumn("_pid", pid)
+    tagged = pointers.withColumn("_pid", list_id())
     lo_c = F.lit(lo) if lo is not None else tagged.agg(F.min("_pid")).scalar()
     hi_c = F.lit(hi) if hi is not None else tagged.agg(F.max("_pid")).scalar()
     gone = F.coalesce(F.col("_pid").between(lo_c, hi_c), F.lit(False))
@@ -352,6 +348,37 @@ def delete_key_range(pointers: DataFrame, lo: int | None = None, hi: int | None
     return counts, tagged.where(~gone).drop("_pid")
 
 
+def list_id(key: str = "key") -> Column:
+    """The id of a pointer list's key; NULL for other keys."""
+    return F.when(F.col(key).rlike(LIST_KEY_PATTERN), F.substring_index(key, ".", -1).try_cast("bigint"))
+
+
+def list_id_bounds(pointers: DataFrame) -> tuple[int | None, int | None]:
+    """The smallest and largest list id."""
+    return tuple(pointers.agg(F.min(list_id()), F.max(list_id())).first())
+
+
+def delete_unfinished_ranges(pointers: DataFrame, lo: int, hi: int, size: int, finished: DataFrame | None = None,
+                             stop_id: int | None = None):
+    """Delete list keys range by range, leaving out ranges in ``finished``.
+
+    Ids from ``lo`` to ``hi`` are cut into ranges of ``size``. With ``stop_id``, only ranges
+    that end by then are done. Returns ``(ledger, new_pointers)``; the ledger has
+    one row per range that held a key: its bounds, keys and rows removed.
+    """
+    pid = list_id()
+    start = F.col("_pid") - F.pmod(F.col("_pid") - lo, F.lit(size))
+    ranged = (pointers.withColumn("_pid", F.when(pid.between(lo, hi), pid)).withColumn("range_start", start)
+              .withColumn("range_end", F.least(F.col("range_start") + size - 1, F.lit(hi))))
+    due = F.col("range_start").isNotNull() & (F.col("range_end") <= (hi if stop_id is None else stop_id))
+    if finished is not None:
+        ranged = ranged.join(finished.select("range_start", F.lit(True).alias("_done")), "range_start", "left")
+        due = due & F.col("_done").isNull()
+    ledger = ranged.where(due).groupBy("range_start", "range_end").agg(
+        F.count_distinct("key").alias("deleted"), F.count(F.lit(1)).alias("rows_removed"))
+    return ledger, ranged.where(~due).select(*pointers.columns)
+
+
 ACTIVE_RECORD = "questionId string, uniqueIdentifier string, version bigint"
 
 
@@ -366,7 +393,7 @@ def audit_active_records(questions: DataFrame, pointers: DataFrame) -> DataFrame
     of two different records for one key the greatest text is taken.
     """
     records = (pointers.where(F.col("key").startswith(ACTIVE_PREFIX))
-               .select(digits_to_long(F.substring("key", len(ACTIVE_PREFIX) + 1, 1 << 20)).alias(KEY),
+               .select(digits_to_long(F.substr("key", F.lit(len(ACTIVE_PREFIX) + 1))).alias(KEY),
                        "value")
                .where(F.col(KEY).isNotNull())
                .groupBy(KEY).agg(F.max("value").alias("value")))

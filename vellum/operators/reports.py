@@ -146,7 +146,7 @@ def extract_formulas(questions: DataFrame) -> DataFrame:
 def rewrite_url_prefix(url, old: str, new: str) -> F.Column:
     """Swap a leading ``old`` base for ``new`` once; other values pass unchanged."""
     u = F.col(url) if isinstance(url, str) else url
-    return F.when(u.startswith(old), F.concat(F.lit(new), F.substring(u, len(old) + 1, 1 << 30))).otherwise(u)
+    return F.when(u.startswith(old), F.concat(F.lit(new), F.substr(u, F.lit(len(old) + 1)))).otherwise(u)
 
 
 def rewrite_video_urls(solutions: DataFrame, old_base: str, new_base: str) -> DataFrame:
@@ -167,11 +167,14 @@ def approx_keys_per_language(questions: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def approx_stem_length_quantiles(questions: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per language: exact count and approximate 50th, 90th and 99th percentile stem lengths."""
+    """Per language: exact count and approximate 50th, 90th and 99th percentile stem lengths.
+
+    A language whose stems are all NULL has count 0 and no percentiles.
+    """
     el = questions.select(F.explode("content").alias("e")).select(
         F.col("e.language").alias("language"), F.char_length("e.questionStem.text").alias("_len"))
-    g = (el.where(F.col("language").isNotNull() & F.col("_len").isNotNull()).groupBy("language")
-           .agg(F.count(F.lit(1)).alias("n"),
+    g = (el.where(F.col("language").isNotNull()).groupBy("language")
+           .agg(F.count("_len").alias("n"),
                 F.percentile_approx("_len", [0.5, 0.9, 0.99], accuracy).alias("_p")))
     return g.select("language", "n", F.col("_p")[0].cast("int").alias("p50"),
                     F.col("_p")[1].cast("int").alias("p90"), F.col("_p")[2].cast("int").alias("p99"))
@@ -208,9 +211,10 @@ def solution_language_gaps(questions: DataFrame, solutions: DataFrame) -> DataFr
     """Per key and content language of its latest question, whether the key's latest
     solution has a non-blank text solution in that language (NULL language reads 0)."""
     from vellum.functions.text import not_blank
-    lq = latest_per_key(questions.select(KEY, "_id", "version", "content"), columns=["content"])
+    lq = latest_per_key(questions.select(KEY, "_id", "version", F.col("content.language").alias("languages")),
+                        columns=["languages"])
     langs = lq.select(KEY, F.explode(F.array_distinct(F.transform(
-        F.coalesce("content", F.array()), lambda e: F.coalesce(e["language"], F.lit(0))))).alias("language"))
+        "languages", lambda x: F.coalesce(x, F.lit(0))))).alias("language"))
     text_langs = F.array_distinct(F.transform(
         F.filter(F.coalesce("textSolutions", F.array()), lambda t: not_blank(t["text"])),
         lambda t: F.coalesce(t["language"], F.lit(0))))
@@ -220,3 +224,26 @@ def solution_language_gaps(questions: DataFrame, solutions: DataFrame) -> DataFr
     return j.select(F.col(KEY).alias("old_question_id"), F.col("language").cast("int").alias("language"),
                     F.coalesce(F.array_contains("_text", F.col("language")), F.lit(False))
                     .alias("has_text_solution"))
+
+
+def taxonomy_coverage(questions: DataFrame, solutions: DataFrame) -> DataFrame:
+    """Current questions, and those with a solution of their version, per taxonomy topic and language.
+
+    A question counts once for each distinct pair of taxonomy element and content
+    language. Missing ids read ``""`` and missing languages 0, so every question counts somewhere.
+    """
+    from vellum.functions.text import not_blank
+    levels = {"taxonomy_id": "taxonomyId", "class_id": "classId", "subject_id": "subjectId", "topic_id": "topicId"}
+    topic = lambda e: F.struct(*[F.when(not_blank(e[f]), e[f]).otherwise(F.lit("")).alias(n) for n, f in levels.items()])
+    nowhere = F.array(F.struct(*[F.lit("").alias(n) for n in levels]))
+    some = lambda values, default: F.when(F.size(values) > 0, values).otherwise(default)
+    lq = latest_per_key(questions.select(
+        KEY, "_id", "version", "questionId", F.array_distinct(F.transform("taxonomyData", topic)).alias("topics"),
+        F.array_distinct(F.transform("content.language", lambda x: F.coalesce(x, F.lit(0)))).alias("languages")),
+        columns=["questionId", "version", "topics", "languages"])
+    solved = solutions.select("questionId", F.col("versionId").alias("version")).distinct().withColumn("_solved", F.lit(True))
+    each = lq.join(solved, ["questionId", "version"], "left").select(
+        "_solved", F.explode(some(F.col("topics"), nowhere)).alias("topic"), "languages").select(
+        "_solved", "topic.*", F.explode(some(F.col("languages"), F.array(F.lit(0)))).alias("language"))
+    return each.groupBy(*levels, "language").agg(F.count(F.lit(1)).alias("n_questions"),
+                                                 F.count("_solved").alias("n_solved"))

@@ -91,7 +91,7 @@ def release_mapping(lines: DataFrame) -> DataFrame:
 def apply_taxonomy_release(spark: SparkSession, root: str) -> DataFrame:
     """Per document of a release key: taxonomy action, tag added and quality status."""
     t = Tables(spark, root)
-    return edits.apply_release(t.question_docs, release_mapping(t.upload_lines))[0]
+    return edits.apply_release(t.question_docs, release_mapping(t.upload_lines))[0].drop("is_latest")
 
 
 def preview_release_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,12 @@ def rewrite_video_urls(spark: SparkSession, root: str, old_base: str = OLD_VIDEO
     return ops.rewrite_video_urls(Tables(spark, root).solution_docs, old_base, new_base)
 
 
+def taxonomy_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Current and solved questions per taxonomy topic and language."""
+    t = Tables(spark, root)
+    return ops.taxonomy_coverage(t.question_docs, t.solution_docs)
+
+
 def approx_keys_per_language(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_keys_per_language(Tables(spark, root).question_docs)
 

@@ -50,7 +50,7 @@ def run_tag_requests(spark: SparkSession, questions: DataFrame, requests_path: s
                      files_per_trigger: int = 1, **options) -> TagRequestStream:
     """Apply the custom tag request files that have arrived to ``questions``.
 
-    ``options`` go to ``TagRequestStream`` (``compact_every``, ``pushed_keys_limit``).
+    ``options`` go to ``TagRequestStream`` (``compact_every``).
     """
     job = TagRequestStream(spark, questions, f"{work_root}/tags", **options)
     query = job.start(table_stream(spark, requests_path, TAG_REQUESTS, files_per_trigger),

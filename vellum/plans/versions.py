@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vellum.functions.text import digits_to_long, trim_ws
 from vellum.operators import repair
+from vellum.operators.skew import splittable
 from vellum.plans import sqlparts as q
 from vellum.plans.uploads import KEY_LIST_SQL
 from vellum.sources import uploads
@@ -125,7 +126,7 @@ def promote_latest_to_active(spark: SparkSession, root: str) -> DataFrame:
 def select_versions(questions: DataFrame, keys: DataFrame) -> DataFrame:
     """Every document of the listed keys, plus one row per key without documents."""
     keys = keys.select("oldQuestionId").distinct()
-    found = questions.join(keys, "oldQuestionId").select(
+    found = questions.join(splittable(keys), "oldQuestionId").select(
         F.col("oldQuestionId").alias("old_question_id"), "_id", "version", "status",
         F.lit(True).alias("found"))
     missing = keys.join(questions.select("oldQuestionId"), "oldQuestionId", "left_anti").select(

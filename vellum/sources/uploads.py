@@ -9,7 +9,7 @@ them to a quarantine table next to its output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.text import digits_to_long, is_integer_text, trim_ws
@@ -193,3 +193,21 @@ def parse_range_ledger(lines: DataFrame) -> DataFrame:
                     is_integer_text(F.col("p")[1]))
     return ok.select("file_name", "line_no", F.col("p")[0].cast("bigint").alias("range_start"),
                      F.col("p")[1].cast("bigint").alias("range_end"))
+
+
+def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of every text file in a folder.
+
+    A line ends at a line feed, a carriage return or both. Large files are read in
+    blocks by several tasks; a line's number is its place in its block plus the
+    lines of the blocks before it.
+    """
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy("file_name", "block").count().select(
+        "file_name", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("place"))
+    return lines.withColumn("within", within).join(before, ["file_name", "block"]).select(
+        "file_name", (F.col("before") + F.col("within")).alias("line_no"), "line")

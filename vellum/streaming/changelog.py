@@ -35,14 +35,26 @@ def write_batch(df: DataFrame, root: str, log: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log_path(root, log)}/{BATCH}={batch_id}")
 
 
-def read_log(spark: SparkSession, root: str, log: str, schema: T.StructType,
-             before: int | None = None) -> DataFrame:
-    """All rows of ``log`` with their ``batch_id``; only batches before ``before`` if given."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    df = spark.read.schema(full).parquet(log_path(root, log))
-    if before is not None:
-        df = df.where(F.col(BATCH) < before)
-    return df
+def read_log(spark: SparkSession, root: str, log: str, schema: T.StructType | None = None,
+             after: int | None = None, upto: int | None = None) -> DataFrame:
+    """Rows of ``log`` with their ``batch_id``: all, or those of the batches from ``after + 1`` to ``upto``.
+
+    Every batch writes its folder even without rows, so a range is read folder by
+    folder, without listing what older batches left.
+    """
+    reader = spark.read.option("basePath", log_path(root, log))
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+    if upto is None:
+        return reader.parquet(log_path(root, log))
+    first = EMPTY_BATCH if after is None else after + 1
+    return reader.parquet(*[f"{log_path(root, log)}/{BATCH}={n}" for n in range(first, upto + 1)])
+
+
+def last_batch(spark: SparkSession, root: str, log: str) -> int:
+    """The highest batch with rows."""
+    last = read_log(spark, root, log).agg(F.max(BATCH)).first()[0]
+    return EMPTY_BATCH if last is None else last
 
 
 def latest_rows(log: DataFrame, key: list[str]) -> DataFrame:
@@ -73,6 +85,25 @@ def snapshot_before(batch_id: int, every: int) -> int | None:
     return c if c >= 0 else None
 
 
+def latest_before(spark: SparkSession, root: str, log: str, schema: T.StructType, key: list[str],
+                  batch_id: int, every: int) -> DataFrame:
+    """The latest row per ``key`` among batches before ``batch_id``: the last snapshot and the batches after it."""
+    base = snapshot_before(batch_id - 1, every)
+    rows = read_log(spark, root, log, schema, base, batch_id - 1)
+    if base is not None:
+        stored = spark.read.schema(schema).parquet(f"{log_path(root, log)}_latest/{BATCH}={base}")
+        rows = rows.unionByName(stored.withColumn(BATCH, F.lit(base).cast("bigint")))
+    return latest_rows(rows, key)
+
+
+def write_latest_if_due(spark: SparkSession, root: str, log: str, schema: T.StructType, key: list[str],
+                        batch_id: int, every: int) -> None:
+    """At every ``every``-th batch, store the latest row per ``key``; call after the batch's own log."""
+    if batch_id >= 0 and (batch_id + 1) % every == 0:
+        latest_before(spark, root, log, schema, key, batch_id + 1, every).write.mode("overwrite").parquet(
+            f"{log_path(root, log)}_latest/{BATCH}={batch_id}")
+
+
 def fold(spark: SparkSession, root: str, rows_log: str, keys_log: str, key: str, upto: int,
          base: int | None, keep_batch: bool = False) -> DataFrame:
     """Each key's latest rows among batches up to ``upto``, starting from snapshot ``base``.
@@ -80,16 +111,12 @@ def fold(spark: SparkSession, root: str, rows_log: str, keys_log: str, key: str,
     The snapshot holds every row of the fold at ``base`` with the batch that
     wrote it, so only the batch folders after it are read.
     """
-    rows = spark.read.parquet(log_path(root, rows_log))
-    keys = spark.read.parquet(log_path(root, keys_log))
-    lo = base if base is not None else EMPTY_BATCH - 1
-    rows = rows.where((F.col(BATCH) > lo) & (F.col(BATCH) <= upto))
-    keys = keys.where((F.col(BATCH) > lo) & (F.col(BATCH) <= upto))
+    rows = read_log(spark, root, rows_log, None, base, upto)
+    keys = read_log(spark, root, keys_log, None, base, upto).select(key, BATCH)
     if base is not None:
         snap = spark.read.parquet(f"{log_path(root, rows_log + '_snapshot')}/{BATCH}={base}")
-        snap = snap.withColumnRenamed(SNAPSHOT_ORIGIN, BATCH).select(*rows.columns)
-        keys = keys.unionByName(snap.select(key, BATCH).distinct())
-        rows = rows.unionByName(snap)
+        snap = snap.withColumnRenamed(SNAPSHOT_ORIGIN, BATCH)
+        rows, keys = rows.unionByName(snap), keys.unionByName(snap.select(key, BATCH).distinct())
     return rows_of_latest_batch(rows, keys, key, keep_batch)
 
 
@@ -110,6 +137,5 @@ def write_snapshot_if_due(spark: SparkSession, root: str, rows_log: str, keys_lo
 def current(spark: SparkSession, root: str, rows_log: str, keys_log: str, key: str,
             every: int) -> DataFrame:
     """The fold over every batch written so far, from the last complete snapshot on."""
-    last = spark.read.parquet(log_path(root, keys_log)).agg(F.max(BATCH)).first()[0]
-    last = EMPTY_BATCH if last is None else last
+    last = last_batch(spark, root, keys_log)
     return fold(spark, root, rows_log, keys_log, key, last, snapshot_before(last, every))

@@ -12,8 +12,8 @@ micro-batch are checkpointed once, since several outputs are derived from
 them and recomputing would re-run the stateful step.
 
 The language index log holds, per batch, the full new rows of each rebuilt
-key (``docs``), the keys rebuilt (``keys``) and deletes for every ``_id`` the
-key had in an earlier version but no longer has (``deletes``). The index after
+key (``docs``), the keys rebuilt (``keys``) and deletes for every ``_id`` that was in
+the index until then and that no key holds any more (``deletes``). The index after
 any batch is the rows of each key's latest rebuild, which does not depend on
 batch boundaries or on the order in which documents arrive.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vellum.operators.messages import change_messages, message_json
+from vellum.operators.messages import change_messages, content_languages, message_json
 from vellum.operators.search import (QUESTION_FIELDS, SOLUTION_FLAGS, language_documents,
                                      solution_flag_columns)
 from vellum.operators.versions import version_rank
@@ -45,35 +45,15 @@ def table_stream(spark: SparkSession, path: str, ddl: str, files_per_trigger: in
                  .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
-def _doc_ids(content: str = "content", qid: str = "questionId"):
-    """The distinct search ids of one question version, sorted, so versions with the
-    same ids give equal arrays and the per-key set of them stays small."""
-    q = F.coalesce(F.col(qid), F.lit(""))
-    ids = F.transform(F.coalesce(F.col(content), F.array()),
-                      lambda e: F.concat(q, F.lit("_"), F.coalesce(e["language"], F.lit(0))
-                                         .cast("string")))
-    return F.array_sort(F.array_distinct(ids))
-
-
 def latest_state(questions: DataFrame, solutions: DataFrame) -> DataFrame:
-    """Per key: latest question fields ``q``, latest solution flags ``s`` and every
-    search ``_id`` any question version of the key has had (``seen``)."""
+    """Per key: latest question fields ``q`` and latest solution flags ``s``."""
     s = solutions.where(F.col(KEY).isNotNull()).select(
         KEY, version_rank("versionId", "_id").alias("s_rank"),
         F.struct(*solution_flag_columns()).alias("s"))
     q = questions.where(F.col(KEY).isNotNull()).select(
-        KEY, version_rank().alias("q_rank"), F.struct(*[F.col(c) for c in QUESTION_FIELDS]).alias("q"),
-        _doc_ids().alias("q_ids"))
-
-    def nulls(df: DataFrame, names: list[str]) -> list:
-        return [F.lit(None).cast(df.schema[n].dataType).alias(n) for n in names]
-
-    q = q.select("*", *nulls(s, ["s_rank", "s"]))
-    s = s.select(KEY, *nulls(q, ["q_rank", "q", "q_ids"]), "s_rank", "s")
-    both = q.unionByName(s)
-    return both.groupBy(KEY).agg(
-        F.max_by("q", "q_rank").alias("q"), F.max_by("s", "s_rank").alias("s"),
-        F.collect_set("q_ids").alias("seen"))
+        KEY, version_rank().alias("q_rank"), F.struct(*[F.col(c) for c in QUESTION_FIELDS]).alias("q"))
+    both = q.unionByName(s, allowMissingColumns=True)
+    return both.groupBy(KEY).agg(F.max_by("q", "q_rank").alias("q"), F.max_by("s", "s_rank").alias("s"))
 
 
 def rebuilt_documents(updated: DataFrame, source_root: str) -> DataFrame:
@@ -83,11 +63,15 @@ def rebuilt_documents(updated: DataFrame, source_root: str) -> DataFrame:
     return language_documents(latest, source_root)
 
 
-def removed_ids(updated: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(old_question_id, _id)`` for ids a rebuilt key had before and has no longer."""
-    seen = updated.select(F.col(KEY).alias("old_question_id"),
-                          F.explode(F.array_distinct(F.flatten("seen"))).alias("_id"))
-    return seen.join(docs.select("old_question_id", "_id"), ["old_question_id", "_id"], "left_anti")
+def removed_ids(before: DataFrame, updated: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(old_question_id, _id)`` for ids that were in the index and that no key holds now.
+
+    ``before`` is the index before this batch; ``docs`` are the new rows of the ``updated`` keys.
+    """
+    held = before.select("old_question_id", "_id").distinct()
+    keys = updated.select(F.col(KEY).alias("old_question_id"))
+    kept = held.join(keys, "old_question_id", "left_anti").select("_id").unionByName(docs.select("_id"))
+    return held.join(keys, "old_question_id", "left_semi").join(kept, "_id", "left_anti").select("old_question_id", "_id")
 
 
 class LanguageIndexStream:
@@ -104,7 +88,12 @@ class LanguageIndexStream:
         updated = cut_lineage(updated)
         docs = rebuilt_documents(updated, self.source_root).persist()
         log.write_batch(docs, self.out_root, "docs", batch_id)
-        log.write_batch(removed_ids(updated, docs), self.out_root, "deletes", batch_id)
+        gone = docs.select("old_question_id", "_id").limit(0)
+        if batch_id > log.EMPTY_BATCH:
+            before = log.fold(self.spark, self.out_root, "docs", "keys", "old_question_id", batch_id - 1,
+                              log.snapshot_before(batch_id - 1, self.snapshot_every))
+            gone = removed_ids(before, updated, docs)
+        log.write_batch(gone, self.out_root, "deletes", batch_id)
         log.write_batch(updated.select(F.col(KEY).alias("old_question_id")), self.out_root,
                         "keys", batch_id)
         log.write_snapshot_if_due(self.spark, self.out_root, "docs", "keys", "old_question_id",
@@ -133,7 +122,9 @@ class LanguageIndexStream:
 class ChangeMessageStream:
     """Emits queue change messages whenever a key's latest question document changes.
 
-    Each rebuilt key's messages are written to the ``messages`` log and, as
+    The ``keys`` log keeps the rank of the document that each key's last messages
+    were for, and a key whose latest document is still that one is left out.
+    The messages of the others are written to the ``messages`` log and, as
     JSON with the six message fields, to the ``outbox`` log that a publisher
     sends from. Timestamps are the batch's emission time in epoch seconds.
     Delivery is at least once: a replayed batch writes its messages again.
@@ -151,14 +142,20 @@ class ChangeMessageStream:
 
     def _process(self, updated: DataFrame, batch_id: int) -> None:
         now = int(self.clock())
+        if batch_id > log.EMPTY_BATCH:
+            sent = log.latest_before(self.spark, self.out_root, "keys", updated.select(KEY, "rank").schema, [KEY],
+                                     batch_id, self.snapshot_every)
+            updated = updated.join(sent.withColumnRenamed("rank", "sent_rank"), KEY, "left").where(
+                ~F.col("rank").eqNullSafe(F.col("sent_rank"))).drop("sent_rank")
         updated = cut_lineage(updated)
-        latest = updated.where(F.col("q").isNotNull()).select(
-            KEY, F.col("q.questionId").alias("questionId"), F.col("q.content").alias("content"))
+        latest = updated.select(KEY, "q.questionId", "q.languages")
         msgs = change_messages(latest, self.client_id, self.entity_type, self.operation,
                                F.lit(now)).persist()
         log.write_batch(msgs, self.out_root, "messages", batch_id)
         log.write_batch(message_json(msgs), self.out_root, "outbox", batch_id)
-        log.write_batch(updated.select(KEY), self.out_root, "keys", batch_id)
+        ranks = updated.select(KEY, "rank")
+        log.write_batch(ranks, self.out_root, "keys", batch_id)
+        log.write_latest_if_due(self.spark, self.out_root, "keys", ranks.schema, [KEY], batch_id, self.snapshot_every)
         log.write_snapshot_if_due(self.spark, self.out_root, "messages", "keys", KEY, batch_id,
                                   self.snapshot_every)
         msgs.unpersist()
@@ -167,8 +164,8 @@ class ChangeMessageStream:
               available_now: bool = True) -> StreamingQuery:
         q = questions.where(F.col(KEY).isNotNull()).select(
             KEY, version_rank().alias("q_rank"),
-            F.struct("questionId", "content").alias("q"))
-        state = q.groupBy(KEY).agg(F.max_by("q", "q_rank").alias("q"))
+            F.struct("questionId", content_languages()).alias("q"))
+        state = q.groupBy(KEY).agg(F.max_by("q", "q_rank").alias("q"), F.max("q_rank").alias("rank"))
         self._process(self.spark.createDataFrame([], state.schema), log.EMPTY_BATCH)
         writer = (state.writeStream.outputMode("update")
                   .option("checkpointLocation", checkpoint).foreachBatch(self._process))

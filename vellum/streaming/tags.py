@@ -20,14 +20,9 @@ appends them.
 
 Every batch reads only state of earlier batches and overwrites its own
 folders, so a restarted query replays its unfinished batch without applying
-any row twice. Every ``compact_every`` batches the whole pair state is also
-written as one snapshot, so a batch reads one snapshot plus fewer than
+any row twice. Every ``compact_every`` batches the pair state and the outcomes are also
+written as snapshots, so a batch or reader reads one snapshot plus at most
 ``compact_every`` small batch folders, however long the stream has run.
-
-Document counts for newly requested pairs need the documents of their keys.
-When a batch names at most ``pushed_keys_limit`` keys, they are pushed into
-the document scan as an ``IN`` filter, which Parquet row-group statistics can
-use to skip data; beyond that bound the documents are joined without it.
 """
 
 from __future__ import annotations
@@ -59,33 +54,19 @@ class TagRequestStream:
     """Applies custom tag request rows arriving as a stream to ``questions``."""
 
     def __init__(self, spark: SparkSession, questions: DataFrame, out_root: str,
-                 compact_every: int = 20, pushed_keys_limit: int = 10000):
+                 compact_every: int = 20):
         self.spark = spark
         self.questions = questions
         self.out_root = out_root
         self.compact_every = compact_every
-        self.pushed_keys_limit = pushed_keys_limit
-
-    def _last_compaction(self, batch_id: int) -> int | None:
-        c = (batch_id // self.compact_every) * self.compact_every - 1
-        return c if c >= 0 else None
-
-    def _state_before(self, batch_id: int) -> DataFrame:
-        schema = struct_type(PAIR_STATE)
-        prior = log.read_log(self.spark, self.out_root, "pairs", schema, before=batch_id)
-        c = self._last_compaction(batch_id)
-        if c is None:
-            return prior
-        base = self.spark.read.schema(schema).parquet(
-            f"{log.log_path(self.out_root, 'pairs_compact')}/{log.BATCH}={c}")
-        return base.withColumn(log.BATCH, F.lit(c).cast("bigint")).unionByName(
-            prior.where(F.col(log.BATCH) > c))
-
-    def _documents_of(self, pairs: DataFrame) -> DataFrame:
-        keys = [r[0] for r in pairs.select("_key").distinct().limit(self.pushed_keys_limit + 1).collect()]
-        if len(keys) <= self.pushed_keys_limit:
-            return self.questions.where(F.col(KEY).isin(keys))
-        return self.questions
+
+    def _compact(self, name: str, ddl: str, key: list[str], batch_id: int) -> None:
+        log.write_latest_if_due(self.spark, self.out_root, name, struct_type(ddl), key, batch_id, self.compact_every)
+
+    def _latest(self, name: str, ddl: str, key: list[str]) -> DataFrame:
+        """The latest row per key, from the last snapshot on."""
+        last = log.last_batch(self.spark, self.out_root, name)
+        return log.latest_before(self.spark, self.out_root, name, struct_type(ddl), key, last + 1, self.compact_every)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         checked = tag_requests_checked(batch).persist()
@@ -98,14 +79,15 @@ class TagRequestStream:
         here = accepted.groupBy(*PAIR).agg(
             F.min_by("old_question_id", "input_pos").alias("b_raw_id"),
             F.min("input_pos").alias("b_first")).persist()
-        prior = log.latest_rows(self._state_before(batch_id).join(here.select(*PAIR), PAIR, "left_semi"),
-                                PAIR).select(
+        before = log.latest_before(self.spark, self.out_root, "pairs", struct_type(PAIR_STATE), PAIR, batch_id,
+                                   self.compact_every)
+        prior = before.join(here.select(*PAIR), PAIR, "left_semi").select(
             *PAIR, F.col("first").alias("p_first"), F.col("first_raw_id").alias("p_raw_id"),
             F.col("n_docs").alias("p_n_docs"), F.col("changed").alias("p_changed"))
         j = here.join(prior, PAIR, "left")
         fresh = j.where(F.col("p_first").isNull()).select(*PAIR, F.col("b_first").alias("_first"))
         fresh = fresh.persist()
-        stats, _ = add_boolean_tags(self._documents_of(fresh), fresh)
+        stats, _ = add_boolean_tags(self.questions, fresh)
         stats = stats.select(F.col(KEY).alias("_key"), "custom_tag_name",
                              F.col("_n_docs").alias("f_n_docs"), F.col("_changed").alias("f_changed"))
         moved = F.col("b_first") < F.col("p_first")
@@ -119,11 +101,7 @@ class TagRequestStream:
             F.when(moved, F.col("p_first")).alias("_revise"),
             F.col("p_raw_id").alias("_revise_raw")).persist()
         log.write_batch(state.drop("_revise", "_revise_raw"), self.out_root, "pairs", batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            now = state.drop("_revise", "_revise_raw").withColumn(log.BATCH, F.lit(batch_id).cast("bigint"))
-            everything = log.latest_rows(self._state_before(batch_id).unionByName(now), PAIR)
-            everything.write.mode("overwrite").parquet(
-                f"{log.log_path(self.out_root, 'pairs_compact')}/{log.BATCH}={batch_id}")
+        self._compact("pairs", PAIR_STATE, PAIR, batch_id)
 
         rows = checked.join(state.select(*PAIR, "first", "n_docs", "changed"), PAIR, "left")
         outcome = F.when(F.col("reason").isNotNull(), F.lit("rejected")).otherwise(
@@ -139,6 +117,7 @@ class TagRequestStream:
              .alias("outcome"),
             F.lit(0).cast("bigint").alias("docs_changed"))
         log.write_batch(done.unionByName(revised), self.out_root, "outcomes", batch_id)
+        self._compact("outcomes", OUTCOMES, ["input_pos"], batch_id)
         for df in (state, fresh, here, checked):
             df.unpersist()
 
@@ -153,14 +132,12 @@ class TagRequestStream:
 
     def outcomes(self) -> DataFrame:
         """The latest outcome of every request row seen so far."""
-        rows = log.read_log(self.spark, self.out_root, "outcomes", struct_type(OUTCOMES))
-        return log.latest_rows(rows, ["input_pos"])
+        return self._latest("outcomes", OUTCOMES, ["input_pos"])
 
     def quarantine(self) -> DataFrame:
         return log.read_log(self.spark, self.out_root, "quarantine", struct_type(QUARANTINE))
 
     def tagged_questions(self) -> DataFrame:
         """The question documents with every applied tag, as the batch job leaves them."""
-        pairs = log.latest_rows(log.read_log(self.spark, self.out_root, "pairs",
-                                             struct_type(PAIR_STATE)), PAIR)
+        pairs = self._latest("pairs", PAIR_STATE, PAIR)
         return add_boolean_tags(self.questions, pairs.select(*PAIR, F.col("first").alias("_first")))[1]
