@@ -1,10 +1,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tests.fixtures import question_frame
 from vellum.operators import messages as ops
+from vellum.operators.render import json_string
+from vellum.operators.reports import approx_stem_length_quantiles
 from vellum.plans import messages, search
 
 CASES = [
@@ -54,3 +57,17 @@ def test_callback_failure_reasons_in_order(spark):
                  for r in ops.build_callback_requests(qs, keys, "c", "e").collect())
     assert got == [(1, None, None, ops.NO_QUESTION_ID), (2, None, None, ops.NO_LANGUAGES),
                    (3, 1, "q3_1", None), (3, 2, "q3_2", None), (4, None, None, ops.NO_DOCUMENT)]
+
+
+def test_line_separators_survive_in_json_strings(spark):
+    texts = ["a\u0085b", "a\u2028b", "a\u2029b", 'q"\n<&>', ""]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    got = [r.j for r in df.orderBy("k").select(json_string(F.col("t")).alias("j")).collect()]
+    assert [json.loads(j) for j in got] == texts
+
+
+def test_languages_without_any_stem_have_a_row(spark):
+    docs = spark.createDataFrame([([(1, ("abc",)), (2, (None,)), (None, ("x",))],)],
+                                 "content array<struct<language:int,questionStem:struct<text:string>>>")
+    got = sorted(tuple(r) for r in approx_stem_length_quantiles(docs).collect())
+    assert got == [(1, 1, 3, 3, 3), (2, 0, None, None, None)]

@@ -39,6 +39,11 @@ def test_release_run_backs_up_and_dry_run_writes_no_snapshot(spark, tmp_out):
     assert backup.count() == spark.read.parquet(live["counters"]).first().found
     counters = spark.read.parquet(live["counters"]).first()
     assert counters.keys == counters.found + counters.not_found
+    # One document per found key is locked; those locked before don't count.
+    outcomes = spark.read.option("header", True).csv(live["outcomes"])
+    assert counters.locked == counters.found == outcomes.where("is_latest = 'true'").count()
+    assert counters.documents_updated == outcomes.count() >= counters.found
+    assert counters.tags_added == outcomes.where("tag_added = 'true'").count()
 
 
 def test_video_tag_run(spark, tmp_out):

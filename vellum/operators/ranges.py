@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vellum.operators.ordering import DEFAULT_BUCKET_WIDTH, bucket_of
+from vellum.operators.ordering import DEFAULT_BUCKET_WIDTH, bucket_of, total_before
 
 
 def plan_key_ranges(spark: SparkSession, ids: DataFrame, lo: int, hi: int, size: int,
@@ -46,19 +46,17 @@ def consolidate_ranges(ranges: DataFrame, start: str = "range_start", end: str =
                       .groupBy("s", "e").agg(F.count(F.lit(1)).alias("cnt"))
                       .withColumn("_b", bucket_of(F.col("s"), bucket_width)))
     per_bucket = distinct.groupBy("_b").agg(F.max("e").alias("_bmax"))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_prev = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_prev_bucket_max"))
+    bucket_prev = total_before(per_bucket, "_bmax", "_prev_bucket_max", "_b", width=bucket_width, total=F.max)
     in_bucket = Window.partitionBy("_b").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
     marked = (distinct.join(bucket_prev, "_b")
               .withColumn("_prev", F.greatest(F.max("e").over(in_bucket), F.col("_prev_bucket_max")))
               .withColumn("_open", F.when(F.col("_prev").isNull() |
                                           (F.col("s") > F.col("_prev") + 1), 1).otherwise(0)))
     opens = marked.groupBy("_b").agg(F.sum("_open").alias("_bopen"))
-    open_prev = opens.select("_b", F.coalesce(F.sum("_bopen").over(earlier), F.lit(0))
-                             .alias("_open_before"))
+    open_prev = total_before(opens, "_bopen", "_open_before", "_b", width=bucket_width)
     upto = Window.partitionBy("_b").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, 0)
     grouped = (marked.join(open_prev, "_b")
-               .withColumn("_grp", F.sum("_open").over(upto) + F.col("_open_before")))
+               .withColumn("_grp", F.sum("_open").over(upto) + F.coalesce("_open_before", F.lit(0))))
     return (grouped.groupBy("_grp")
                    .agg(F.min("s").alias("range_start"), F.max("e").alias("range_end"),
                         F.sum("cnt").cast("bigint").alias("n_ranges"))

@@ -25,13 +25,10 @@ def scan_documents(spark: SparkSession, path: str, ddl: str, fields: list[str] |
     holds the raw text of every line that did not decode.
     """
     schema = struct_type(f"{ddl}, {CORRUPT} string")
-    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
-                .option("columnNameOfCorruptRecord", CORRUPT).json(path))
-    # Selecting only the corrupt column needs the whole record parsed, so the
-    # scan is cached before it is split.
-    raw = raw.persist()
-    good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
+    decoded = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    lines = spark.read.text(path).where(F.trim("value") != "").select("value", decoded.alias("d"))
+    good = lines.where(F.col(f"d.{CORRUPT}").isNull()).select("d.*").drop(CORRUPT)
+    bad = lines.where(F.col(f"d.{CORRUPT}").isNotNull()).select(F.col("value").alias("line"))
     if fields:
         good = good.select(*[F.col(f).alias(f.replace(".", "_")) if "." in f else F.col(f) for f in fields])
     return good, bad
