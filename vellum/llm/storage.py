@@ -1,4 +1,4 @@
-"""Where intermediate tables go, and how joins with them are dealt out."""
+"""Where intermediate tables go."""
 
 from __future__ import annotations
 
@@ -17,11 +17,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-def splittable(df: DataFrame) -> DataFrame:
-    """The same rows, dealt out evenly.
-
-    A join with a side that is already grouped on the key reuses that grouping,
-    and then a hot key of the other side can't be split. After this it can.
-    """
-    return df.hint("rebalance")
