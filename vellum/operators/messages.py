@@ -59,9 +59,8 @@ def build_callback_requests(questions: DataFrame, keys: DataFrame, client_id: st
                             entity_type: str) -> DataFrame:
     """One request per distinct non-NULL language of each key's latest version, else a failure row."""
     keys = keys.select(KEY).distinct()
-    docs = questions.join(keys, KEY, "left_semi")
-    lq = latest_per_key(docs.select(KEY, "_id", "version", "questionId", content_languages()),
-                        columns=["questionId", "languages"])
+    docs = questions.select(KEY, "_id", "version", "questionId", content_languages()).join(keys, KEY, "left_semi")
+    lq = latest_per_key(docs, columns=["questionId", "languages"])
     j = keys.join(lq.withColumn("_found", F.lit(True)), KEY, "left")
     langs = F.coalesce(F.array_sort(F.array_distinct(F.array_compact("languages"))), F.array().cast("array<int>"))
     reason = (F.when(F.col("_found").isNull(), F.lit(NO_DOCUMENT))
