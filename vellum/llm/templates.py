@@ -29,7 +29,8 @@ FIELD_TOKENS = 12
 #: A template is dropped when it occurs in at least this many documents.
 LEAST_DOCUMENTS = 3
 
-_FIELD = r"(?<!\S)[^\s\d]*+\d\S*+"
+#: A field reaches from up to 64 characters before its first digit to the end of its token.
+_FIELD = r"\b[^\s\d]{0,64}+\d\S*+"
 
 
 def _document(docs: DataFrame) -> Column:
