@@ -32,3 +32,10 @@ def test_lines_that_only_start_alike_stay(spark):
 def test_repeats_inside_one_document_stay(spark):
     texts = ["the same words again\n" * 9, "something quite different here"]
     assert left(spark, texts) == texts
+
+
+def test_rows_of_figures_are_not_repeats_of_each_other(spark):
+    rows = ["2019 45 67", "7 8 9", "1 2 3", "a1 | b2 | c3", "New York 12 45", "New York 7 31", "New York 9 80"]
+    wide = [" ".join(str(k * n) for n in range(1, 16)) + " EUR" for k in range(1, 5)]
+    assert left(spark, rows + wide) == rows + wide
+    assert left(spark, ["7 8 9"] * 3) == ["7 8 9", "", ""]

@@ -4,6 +4,8 @@ Lines are parsed by a tree of fixed depth: first by their number of tokens,
 then by their leading tokens. Tokens with a digit are fields anywhere in a line.
 Below a leaf, the other tokens fall into four equal runs, and one run may
 be a field too: lines that agree in all runs but one share a template.
+A template has to keep enough words; rows of figures and other lines that
+are mostly fields are data, and only count as repeats when their text is equal.
 """
 
 from __future__ import annotations
@@ -26,28 +28,45 @@ LEAST_TOKENS = 3
 #: A run is a field only in lines of at least this many tokens, where the rest still tells templates apart.
 FIELD_TOKENS = 12
 
+#: A template with fields keeps at least this many words, and they are more than half of its tokens.
+LEAST_WORDS = 3
+
 #: A template is dropped when it occurs in at least this many documents.
 LEAST_DOCUMENTS = 3
 
 #: A field reaches from up to 64 characters before its first digit to the end of its token.
 _FIELD = r"\b[^\s\d]{0,64}+\d\S*+"
 
+#: A token with a letter; fields have none.
+_WORD = r"\p{L}\S*+"
+
 
 def _document(docs: DataFrame) -> Column:
     """Tells documents apart, ordered by id; rows that are equal in id and text are one document."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text"))
 
 
+def _telling(n_words: Column, n_tokens: Column) -> Column:
+    """Whether a template with so many words among its tokens tells what a line says."""
+    return (n_words >= LEAST_WORDS) & (2 * n_words > n_tokens)
+
+
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """Each line's document, place, leaf and the hashes of its token runs."""
-    lines = F.split(F.regexp_replace(F.col("text"), _FIELD, "*"), "\n", -1)
-    tokens, n = F.col("tokens"), F.size("tokens")
+    """Each line's document, place, leaf, the hashes of its token runs, and whether a run may be a field."""
+    lines = F.arrays_zip(F.split("text", "\n", -1).alias("exact"),
+                         F.split(F.regexp_replace("text", _FIELD, "*"), "\n", -1).alias("general"))
+    exact, general = F.col("content.exact"), F.col("content.general")
+    tokens, n, n_words = F.col("tokens"), F.size("tokens"), F.col("n_words")
     length = F.ceil((n - LEADING) / RUNS).cast("int")
     run = lambda k: F.xxhash64(F.slice(tokens, LEADING + 1 + k * length, F.greatest(length, F.lit(1))))
     return (docs.select(_document(docs).alias("doc"), F.posexplode(lines).alias("line", "content"))
-            .select("doc", "line", words(F.col("content")).alias("tokens"))
+            .select("doc", "line", exact.alias("exact"), words(general).alias("tokens"),
+                    F.when(exact != general, F.regexp_count(general, F.lit(_WORD))).alias("n_words"))
             .where(n >= LEAST_TOKENS)
-            .select("doc", "line", n.alias("n"), F.xxhash64(n, F.slice(tokens, 1, LEADING)).alias("leaf"),
+            .select("doc", "line", F.when(_telling(n_words, n) | n_words.isNull(), tokens)
+                    .otherwise(words(F.col("exact"))).alias("tokens"), F.coalesce(n_words, n).alias("n_words"))
+            .select("doc", "line", ((n >= FIELD_TOKENS) & _telling(n_words - length, n - length)).alias("varied"),
+                    F.xxhash64(n, F.slice(tokens, 1, LEADING)).alias("leaf"),
                     *[run(k).alias(f"run{k}") for k in range(RUNS)]))
 
 
@@ -56,7 +75,7 @@ def _templates() -> Column:
     runs = [F.col(f"run{k}") for k in range(RUNS)]
     with_field = [F.xxhash64("leaf", F.lit(k), *runs[:k], *runs[k + 1:]) for k in range(RUNS)]
     own = F.xxhash64("leaf", *runs)
-    return F.when(F.col("n") >= FIELD_TOKENS, F.array(own, *with_field)).otherwise(F.array(own))
+    return F.when(F.col("varied"), F.array(own, *with_field)).otherwise(F.array(own))
 
 
 def repeated_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
