@@ -31,3 +31,20 @@ def test_prediction_ignores_label_and_source(spark):
     docs = spark.createDataFrame(rows, DOCUMENTS)
     other = docs.withColumn("lang", F.when(F.crc32(F.col("doc_id").cast("string")) % 3 != 1, F.col("lang")))
     assert sorted(identified(docs).collect()) == sorted(identified(other.withColumn("source", F.lit("z"))).collect())
+
+
+def test_unknown_language_with_known_letters(spark):
+    """Long texts of a language left out of the fit are rejected, although all share their letters and some syllables."""
+    rng = random.Random(2)
+    common = "en er an in te re".split()
+
+    def text(lang, n):
+        return " ".join("".join(rng.choices(SYLLABLES[lang] + common, k=rng.randint(1, 4))) for _ in range(n))
+
+    rows = [(k, text(lang := rng.choice(["xa", "xb", "xc"]), rng.randint(100, 400)), None if lang == "xb" else lang, lang)
+            for k in range(600)]
+    got = {r.doc_id: r.rejected for r in identified(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    unknown = [got[k] for k, _, lang, _ in rows if lang is None]
+    known = [got[k] for k, _, lang, _ in rows if lang]
+    assert sum(unknown) >= 0.9 * len(unknown)
+    assert not any(known)

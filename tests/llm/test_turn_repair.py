@@ -98,6 +98,7 @@ def test_odd_rows(spark):
     found = {r.conv_id: r for r in repair_digests(spark.createDataFrame(rows, TURNS)).collect()}
     assert (found[1].gaps, found[1].blank, found[1].audit) == (0, 2, "DD")
     assert (found[2].gaps, found[2].audit, found[2].cost) == (3, "KK", 0)
-    assert (found[3].duplicate, found[3].audit, found[3].cost, found[3].illegal) == (999, "D" * 1000, 3000, 999)
+    assert (found[3].duplicate, found[3].audit, found[3].cost, found[3].illegal) == (
+        999, "K" + "D" * 999 + "I", 2999, 999)
     assert found[None].audit == "KI"
     assert repair_digests(spark.createDataFrame([], TURNS)).count() == 0

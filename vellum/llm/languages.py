@@ -3,11 +3,12 @@
 Texts become TF-IDF vectors of letter n-grams, scaled to length 1. The
 vectors of each language's sample are clustered, and a text takes the language
 of the centroid with the highest cosine. Texts that lie much farther from every
-centroid than any sampled text are rejected.
+centroid than sampled texts of their length usually do are rejected.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,10 +28,9 @@ DIMENSIONS = 4096
 SAMPLE_ROWS = 4000
 CENTROIDS = 4
 
-#: A text is rejected when its cosine is below this part of the lowest one in its language's sample.
-#: Texts with fewer n-grams than LONG lie farther from any centroid, and get down to half that limit.
-MARGIN = 0.5
-LONG = 400
+#: A text is rejected when its cosine is below this part of the median of sampled texts of its length.
+#: The shorter a text, the farther it lies from any centroid.
+MARGIN = 0.75
 
 _GRAMS = ((0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D), (0x27D4EB2F, 0x165667B1))
 
@@ -60,12 +60,13 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids (one row each) with their languages and lowest accepted cosines."""
+    """Centroids (one row each) with their languages, and usual cosines by the logarithm of a text's length."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    lowest: np.ndarray
+    lengths: np.ndarray
+    usual: np.ndarray
 
     def predict(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroid of each row of counts, and the cosine."""
@@ -73,16 +74,20 @@ class LanguageModel:
         best = cosine.argmax(axis=1)
         return best, np.clip(cosine[np.arange(len(best)), best], 0, 1)
 
+    def lowest(self, sizes: np.ndarray) -> np.ndarray:
+        """The lowest accepted cosines of texts with so many n-grams."""
+        return MARGIN * np.interp(np.log2(sizes), self.lengths, self.usual)
+
 
 def clustered(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
-    """Spherical k-means, started from vectors that are far apart."""
-    centres = _unit(vectors.mean(axis=0, keepdims=True))
-    while len(centres) < min(clusters, len(vectors)):
-        centres = np.vstack([centres, vectors[(vectors @ centres.T).max(axis=1).argmin()]])
+    """Spherical k-means, started from vectors at even steps from the mean, so that outliers get no cluster of their own."""
+    clusters = min(clusters, len(vectors))
+    by_mean = np.argsort(vectors @ vectors.mean(axis=0), kind="stable")
+    centres = vectors[by_mean[(2 * np.arange(clusters) + 1) * len(vectors) // (2 * clusters)]]
     for _ in range(rounds):
         nearest = (vectors @ centres.T).argmax(axis=1)
-        centres = np.vstack([_unit(vectors[nearest == k].sum(axis=0)) if (nearest == k).any() else centres[k]
-                             for k in range(len(centres))])
+        sums = (nearest == np.arange(len(centres))[:, None]).astype(vectors.dtype) @ vectors
+        centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
     return centres
 
 
@@ -103,26 +108,37 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel |
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if (counts := gram_counts(text.as_py())) is not None:
+                    at = np.flatnonzero(counts)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang]), pa.array([counts.astype(np.float32).tobytes()])], ["lang", "counts"])
+                        [pa.array([lang]), pa.array([at.astype(np.uint16).tobytes()]),
+                         pa.array([counts[at].astype(np.float32).tobytes()])], ["lang", "grams", "counts"])
 
     rows = (labelled.where(drawn < F.element_at(chance, F.col("lang"))).select("lang", "text")
-            .mapInArrow(read, "lang string, counts binary").collect())
+            .mapInArrow(read, "lang string, grams binary, counts binary").collect())
     if not rows:
         return None
     rows.sort()
-    names = np.array([r[0] for r in rows])
-    counts = np.log1p(np.stack([np.frombuffer(r[1], np.float32) for r in rows]))
-    idf = (np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = _unit(counts * idf)
-    centroids, languages, lowest = [], [], []
-    for lang in sorted(sizes):
-        if len(own := vectors[names == lang]):
-            centres = clustered(own, CENTROIDS)
-            centroids.append(centres)
-            languages += [lang] * len(centres)
-            lowest += [MARGIN * (own @ centres.T).max(axis=1).min()] * len(centres)
-    return LanguageModel(idf, np.vstack(centroids).astype(np.float32), languages, np.array(lowest))
+    names = [r[0] for r in rows]
+    vectors, sizes = np.zeros((len(rows), DIMENSIONS), np.float32), np.zeros(len(rows))
+    for k, (_, grams, counts) in enumerate(rows):
+        counts = np.frombuffer(counts, np.float32)
+        vectors[k, np.frombuffer(grams, np.uint16)] = np.log1p(counts)
+        sizes[k] = counts.sum()
+    del rows
+    idf = (np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))) + 1).astype(np.float32)
+    vectors *= idf
+    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    centroids, languages, cosines = [], [], []
+    for lang in sorted(set(names)):
+        own = vectors[bisect_left(names, lang):bisect_right(names, lang)]
+        centres = clustered(own, CENTROIDS)
+        centroids.append(centres)
+        languages += [lang] * len(centres)
+        cosines.append((own @ centres.T).max(axis=1))
+    octave = np.floor(np.log2(sizes))
+    lengths, cosines = np.unique(octave), np.concatenate(cosines)
+    usual = np.array([np.median(cosines[octave == k]) for k in lengths])
+    return LanguageModel(idf, np.vstack(centroids).astype(np.float32), languages, lengths + 0.5, usual)
 
 
 def predicted(text: Column, model: LanguageModel | None) -> Column:
@@ -140,7 +156,7 @@ def predicted(text: Column, model: LanguageModel | None) -> Column:
                 at, counts = [*found], np.stack([*found.values()]).astype(np.float32)
                 best, cosine = model.predict(counts)
                 score[at] = cosine
-                rejected[at] = cosine < model.lowest[best] * np.clip(counts.sum(axis=1) / LONG, 0.5, 1)
+                rejected[at] = cosine < model.lowest(counts.sum(axis=1))
                 for k, b in zip(at, best):
                     lang[k] = model.languages[b]
         return pd.DataFrame({"lang_pred": lang, "score": score, "rejected": rejected})
