@@ -25,8 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take lines out that recur across documents, and count the characters anew."""
-    left = without_repeated_lines(docs).select(*docs.columns)
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return _recounted(without_repeated_lines(docs).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,7 +40,11 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or sample documents so that sources reach their weights."""
-    return mixed_documents(docs)
+    return _recounted(mixed_documents(docs))
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [
