@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.operators.ordering import DEFAULT_BUCKET_WIDTH, bucket_of, total_before
@@ -61,3 +61,43 @@ def consolidate_ranges(ranges: DataFrame, start: str = "range_start", end: str =
                    .agg(F.min("s").alias("range_start"), F.max("e").alias("range_end"),
                         F.sum("cnt").cast("bigint").alias("n_ranges"))
                    .select("range_start", "range_end", "n_ranges"))
+
+
+RANGE_DOCS = "range_start bigint, range_end bigint, n_docs bigint"
+
+
+def balanced_ranges(rows: DataFrame, id_col: str, parts: int) -> DataFrame:
+    """Closed id ranges with about equally many rows: ``(range_start, range_end, n_docs)``.
+
+    They cover all ids from the smallest to the largest without gaps. There are at
+    most ``2 * parts``, and none holds more than twice the mean of ``parts``
+    ranges, unless all its rows have one id. Bounds come from a quantile sketch, and a
+    second pass counts the rows exactly, so nothing is sorted or shuffled but counts.
+    """
+    if parts < 1:
+        raise ValueError("parts must be at least 1")
+    ids = rows.select(F.col(id_col).cast("bigint").alias("id")).where("id IS NOT NULL")
+    shares = [k / parts for k in range(1, parts + 1)]
+    least, most, bounds = ids.agg(F.min("id"), F.max("id"), F.percentile_approx("id", shares, 100 * parts)).first()
+    if not bounds:
+        return rows.sparkSession.createDataFrame([], RANGE_DOCS)
+    bounds = sorted({*bounds, most})
+
+    def place(first: int, last: int) -> Column:
+        """The place of the first bound at or above the id, by halving."""
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(F.col("id") <= bounds[middle], place(first, middle)).otherwise(place(middle + 1, last))
+
+    counts = {r[0]: r[1:] for r in ids.groupBy(place(0, len(bounds) - 1).alias("place")).agg(
+        F.count("*"), F.count_if(F.col("id").isin(bounds))).collect()}
+    found, start, total = [], least, sum(n for n, _ in counts.values())
+    for k, bound in enumerate(bounds):
+        n, at_bound = counts[k]
+        if n * parts > 2 * total and start < bound:  # an id with very many rows gets a range of its own
+            found.append((start, bound - 1, n - at_bound))
+            start, n = bound, at_bound
+        found.append((start, bound, n))
+        start = bound + 1
+    return rows.sparkSession.createDataFrame(found, RANGE_DOCS)

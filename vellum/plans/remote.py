@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.operators import remote
+from vellum.operators import delivery, remote
 from vellum.operators import render as render_ops
 from vellum.operators.messages import build_callback_requests as callback_requests
 from vellum.operators.messages import bulk_index_lines, message_json
@@ -21,6 +21,7 @@ from vellum.plans.messages import (DEFAULT_CLIENT_ID, DEFAULT_ENTITY_TYPE, build
                                    failed_keys)
 from vellum.plans.search import build_language_documents
 from vellum.plans.uploads import DEFAULT_RANGE_SIZE, plan_key_ranges
+from vellum.session import scratch_path
 from vellum.sources import uploads
 from vellum.sources.tables import Tables
 
@@ -37,6 +38,15 @@ def deliver_bulk_documents(spark: SparkSession, root: str, send: Callable[[str],
     return remote.deliver_bulk(lines, send, batch_size, attempts, base_delay)
 
 
+def resume_bulk_delivery(spark: SparkSession, root: str, send: Callable[[int, int, str], list], index: str = DEFAULT_INDEX,
+                         batch_size: int = 100, stop_batch: int | None = None, attempts: int = remote.DEFAULT_ATTEMPTS,
+                         base_delay: float = remote.DEFAULT_BASE_DELAY) -> DataFrame:
+    """Index the search documents in two runs, the second taking up the first from its ledger; one row per batch."""
+    lines = bulk_index_lines(build_language_documents(spark, root), index)
+    return delivery.deliver_in_two_runs(lines, send, scratch_path(spark, "delivery-ledger"), batch_size, stop_batch,
+                                        attempts, base_delay)
+
+
 def publish_change_messages(spark: SparkSession, root: str, send: Callable,
                             attempts: int = remote.DEFAULT_ATTEMPTS,
                             base_delay: float = remote.DEFAULT_BASE_DELAY, **message_args) -> DataFrame:

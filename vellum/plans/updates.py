@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,8 @@ UPDATES = {
     "expire_snapshot_rows": Update("question_docs", _expired),
     "delete_cached_key_range": Update("version_pointers", lambda t, now: repair.delete_key_range(t.version_pointers)),
     "backfill_questions": Update("question_docs", lambda t, now: _backfilled(t)),
+    "backfill_single_correct": Update(
+        "question_docs", lambda t, now: backfill.backfill_single_correct(t.question_docs, t.legacy_questions)),
     "merge_content_by_language": Update(
         "question_docs", lambda t, now: backfill.merge_content_by_language(t.question_docs, t.legacy_content)),
     "backfill_solution_video_type": Update(
@@ -130,23 +133,43 @@ def run_version_repair(spark: SparkSession, root: str, out: str, now_ms: int = D
                                                "version_pointers.parquet", "audit")}
 
 
-def migrated_tables(t: Tables, now_ms: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Questions, solutions and pointers after the legacy backfill and the version repair."""
-    _, questions = backfill.backfill_questions(t.question_docs, t.legacy_questions, t.center_info, t.hashtag_links,
-                                               t.hashtag_defs)
+@dataclass(frozen=True)
+class Migrated:
+    """A migrated table as stored, and what tells the rows that its steps matched from the others."""
+
+    after: DataFrame
+    matched: DataFrame
+
+
+def migrated_tables(t: Tables, out: str, now_ms: int) -> dict[str, Migrated]:
+    """Write questions, solutions and pointers after the legacy backfill and the version repair.
+
+    Each table is stored before the next one is made from it.
+    """
+    def stored(name: str, after: DataFrame) -> DataFrame:
+        return t.spark.read.parquet(write_snapshot(after, f"{out}/{name}.parquet"))
+
+    filled, questions = backfill.backfill_questions(t.question_docs, t.legacy_questions, t.center_info, t.hashtag_links,
+                                                    t.hashtag_defs)
     _, questions = backfill.merge_content_by_language(questions, t.legacy_content)
-    _, solutions = backfill.backfill_solution_video_type(t.solution_docs, t.legacy_questions)
-    _, questions = repair.reset_active_version(questions, now_ms)
-    _, solutions = repair.clone_missing_solutions(questions, solutions, now_ms)
-    _, pointers = repair.publish_version_pointers(questions, t.version_pointers)
-    return questions, solutions, pointers
+    merged = backfill.merged_content(t.question_docs, t.legacy_content).where("matched")
+    typed, solutions = backfill.backfill_solution_video_type(t.solution_docs, t.legacy_questions)
+    reset, questions = repair.reset_active_version(questions, now_ms)
+    questions = stored("question_docs", questions)
+    cloned, solutions = repair.clone_missing_solutions(questions, solutions, now_ms)
+    published, pointers = repair.publish_version_pointers(questions, t.version_pointers)
+    ids = lambda *rows: reduce(DataFrame.unionByName, [r.select("_id") for r in rows]).distinct()
+    return {"question_docs": Migrated(questions, ids(filled, merged, reset.where("changed"))),
+            "solution_docs": Migrated(stored("solution_docs", solutions), ids(typed.where("matched"), cloned)),
+            "version_pointers": Migrated(stored("version_pointers", pointers), published)}
 
 
 def migrate_question_bank(spark: SparkSession, root: str, now_ms: int = DEFAULT_NOW_MS,
                           source_root: str = DEFAULT_SOURCE_ROOT) -> DataFrame:
     """Search documents rebuilt from the question bank as the whole migration leaves it."""
-    questions, solutions, _ = migrated_tables(Tables(spark, root), now_ms)
-    return build_language_documents(questions, solutions, source_root).select(*MIGRATED_COLUMNS)
+    tables = migrated_tables(Tables(spark, root), scratch_path(spark, "migration"), now_ms)
+    return build_language_documents(tables["question_docs"].after, tables["solution_docs"].after, source_root).select(
+        *MIGRATED_COLUMNS)
 
 
 def run_migration(spark: SparkSession, root: str, out: str, now_ms: int = DEFAULT_NOW_MS) -> dict[str, str]:
@@ -155,24 +178,28 @@ def run_migration(spark: SparkSession, root: str, out: str, now_ms: int = DEFAUL
     from vellum.plans.messages import DEFAULT_INDEX
     from vellum.sinks.files import write_bulk_lines
     t, paths = Tables(spark, root), {}
-    names = ("question_docs", "solution_docs", "version_pointers")
-    for name, after in zip(names, migrated_tables(t, now_ms)):
-        paths[name] = write_snapshot(after, f"{out}/{name}.parquet")
-        after, before = spark.read.parquet(paths[name]), getattr(t, name)
-        paths[f"{name}_counts"] = write_snapshot(change_counts(before, after, before), f"{out}/{name}_counts")
-    docs = build_language_documents(*(spark.read.parquet(paths[n]) for n in names[:2]), DEFAULT_SOURCE_ROOT)
+    tables = migrated_tables(t, out, now_ms)
+    for name, table in tables.items():
+        paths[name] = f"{out}/{name}.parquet"
+        counts = change_counts(getattr(t, name), table.after, table.matched)
+        paths[f"{name}_counts"] = write_snapshot(counts, f"{out}/{name}_counts")
+    docs = build_language_documents(tables["question_docs"].after, tables["solution_docs"].after, DEFAULT_SOURCE_ROOT)
     paths["bulk"] = write_bulk_lines(bulk_index_lines(docs, DEFAULT_INDEX), f"{out}/bulk")
     return paths
 
 
 def run_key_deletion(spark: SparkSession, pointers: DataFrame, out: str, lo: int, hi: int, size: int = RANGE_SIZE,
-                     finished: DataFrame | None = None, stop_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+                     finished: DataFrame | None = None, stop_id: int | None = None,
+                     dry_run: bool = False) -> tuple[DataFrame, DataFrame]:
     """Delete cached pointer lists range by range, as far as ``stop_id``; returns ledger and pointers as written.
 
     Given the ledger of a stopped run as ``finished``, it does only what is left. The
-    ledger is written last, so a run that broke off before is simply done again.
+    ledger is written last, so a run that broke off before is simply done again. A
+    dry run writes nothing; its ledger says what would be deleted, and the pointers are as before.
     """
     ledger, left = repair.delete_unfinished_ranges(pointers, lo, hi, size, finished, stop_id)
+    if dry_run:
+        return ledger, pointers
     write_snapshot(left, f"{out}/version_pointers.parquet")
     write_snapshot(ledger, f"{out}/ledger")
     return spark.read.parquet(f"{out}/ledger"), spark.read.parquet(f"{out}/version_pointers.parquet")

@@ -88,6 +88,11 @@ def plan_key_ranges(spark: SparkSession, root: str, lo: int | None = None,
     return range_ops.plan_key_ranges(spark, legacy, lo, hi, size)
 
 
+def plan_balanced_ranges(spark: SparkSession, root: str, parts: int = 16) -> DataFrame:
+    """Id ranges with about equally many stored question documents, for parallel backfills."""
+    return range_ops.balanced_ranges(Tables(spark, root).question_docs, "oldQuestionId", parts)
+
+
 def dedupe_requests(requests: DataFrame, keep: str = "first") -> DataFrame:
     """One change row per file and trimmed key, first or last by ``input_pos``."""
     keyed = (requests.withColumn("_key", trim_ws("old_question_id"))
