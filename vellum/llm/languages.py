@@ -3,7 +3,7 @@
 Texts become TF-IDF vectors of letter n-grams, scaled to length 1. The
 vectors of each language's sample are clustered, and a text takes the language
 of the centroid with the highest cosine. Texts that lie much farther from every
-centroid than sampled texts of their length usually do are rejected.
+centroid than sampled texts with as many different n-grams usually do are rejected.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ DIMENSIONS = 4096
 SAMPLE_ROWS = 4000
 CENTROIDS = 4
 
-#: A text is rejected when its cosine is below this part of the median of sampled texts of its length.
-#: The shorter a text, the farther it lies from any centroid.
-MARGIN = 0.75
+#: A text is rejected when its cosine is below this part of the median of sampled texts with as
+#: many different n-grams. The fewer there are, in short or repetitive texts, the farther a text lies from any centroid.
+MARGIN = 0.7
 
 _GRAMS = ((0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D), (0x27D4EB2F, 0x165667B1))
 
@@ -47,7 +47,8 @@ def gram_counts(text: str | None, block: int = 1 << 20) -> np.ndarray | None:
         code = np.frombuffer(text[max(0, start - 2):start + block].lower().encode("utf-32-le", "replace"), np.uint32)
         letter = _letters()[code]
         lettered = lettered or bool(letter.any())
-        code = np.concatenate([[32] * (start == 0), np.where(letter, code, 32), [32]]).astype(np.uint32)
+        within = letter | np.append(start > 0, letter[:-1])  # one space for whatever lies between two words
+        code = np.concatenate([[32] * (start == 0), np.where(letter, code, 32)[within], [32]]).astype(np.uint32)
         for factors in _GRAMS:
             mixed = sum(code[k:len(code) - len(factors) + 1 + k] * np.uint32(f) for k, f in enumerate(factors))
             counts += np.bincount(mixed >> np.uint32(20), minlength=DIMENSIONS)
@@ -60,12 +61,12 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids (one row each) with their languages, and usual cosines by the logarithm of a text's length."""
+    """Centroids (one row each) with their languages, and usual cosines by the logarithm of a text's different n-grams."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    lengths: np.ndarray
+    levels: np.ndarray
     usual: np.ndarray
 
     def predict(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +76,8 @@ class LanguageModel:
         return best, np.clip(cosine[np.arange(len(best)), best], 0, 1)
 
     def lowest(self, sizes: np.ndarray) -> np.ndarray:
-        """The lowest accepted cosines of texts with so many n-grams."""
-        return MARGIN * np.interp(np.log2(sizes), self.lengths, self.usual)
+        """The lowest accepted cosines of texts with so many different n-grams."""
+        return MARGIN * np.interp(np.log2(sizes), self.levels, self.usual)
 
 
 def clustered(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
@@ -123,7 +124,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel |
     for k, (_, grams, counts) in enumerate(rows):
         counts = np.frombuffer(counts, np.float32)
         vectors[k, np.frombuffer(grams, np.uint16)] = np.log1p(counts)
-        sizes[k] = counts.sum()
+        sizes[k] = len(counts)
     del rows
     idf = (np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))) + 1).astype(np.float32)
     vectors *= idf
@@ -136,9 +137,9 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel |
         languages += [lang] * len(centres)
         cosines.append((own @ centres.T).max(axis=1))
     octave = np.floor(np.log2(sizes))
-    lengths, cosines = np.unique(octave), np.concatenate(cosines)
-    usual = np.array([np.median(cosines[octave == k]) for k in lengths])
-    return LanguageModel(idf, np.vstack(centroids).astype(np.float32), languages, lengths + 0.5, usual)
+    levels, cosines = np.unique(octave), np.concatenate(cosines)
+    usual = np.array([np.median(cosines[octave == k]) for k in levels])
+    return LanguageModel(idf, np.vstack(centroids).astype(np.float32), languages, levels + 0.5, usual)
 
 
 def predicted(text: Column, model: LanguageModel | None) -> Column:
@@ -156,7 +157,7 @@ def predicted(text: Column, model: LanguageModel | None) -> Column:
                 at, counts = [*found], np.stack([*found.values()]).astype(np.float32)
                 best, cosine = model.predict(counts)
                 score[at] = cosine
-                rejected[at] = cosine < model.lowest(counts.sum(axis=1))
+                rejected[at] = cosine < model.lowest(np.count_nonzero(counts, axis=1))
                 for k, b in zip(at, best):
                     lang[k] = model.languages[b]
         return pd.DataFrame({"lang_pred": lang, "score": score, "rejected": rejected})
