@@ -40,7 +40,7 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def deliver_batches(batches: DataFrame, send: Callable[[int, int, str], list], ledger: str, run: int,
-                    until: int | None = None, waves: int = 8, attempts: int = DEFAULT_ATTEMPTS,
+                    until: int | None = None, waves: int = 4, attempts: int = DEFAULT_ATTEMPTS,
                     base_delay: float = DEFAULT_BASE_DELAY) -> None:
     """Send the batches that the ledger doesn't list as finished, or those of them below ``until``.
 
