@@ -36,3 +36,14 @@ def test_random_tokens_are_told_from_ordinary_ones(spark):
     caught = [k for k in range(200) if found[k] == f"random:4:{4 + len(keys[k])}"]
     assert len(caught) >= 170
     assert sum(found[k] != "" for k in range(200, len(found))) <= 0.05 * len(caught)
+
+
+def test_upper_case_and_grouped_keys_are_found(spark):
+    rng = random.Random(8)
+    key = lambda letters, n: "".join(rng.choices(letters, k=n))
+    upper, wide = "0123456789ABCDEF", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ([key(upper, 32) for _ in range(150)] + [key(wide, 32) for _ in range(150)]
+            + ["-".join(key(wide, 5) for _ in range(5)) for _ in range(150)])
+    found = {r.doc_id: r.spans for r in scanned(documents(spark, [f"see {k}." for k in keys])).collect()}
+    for first in (0, 150, 300):
+        assert sum(found[k] == f"random:4:{4 + len(keys[k])}" for k in range(first, first + 150)) >= 135

@@ -32,3 +32,11 @@ def test_outliers_fail_and_ordinary_documents_stay(spark):
     texts = [text() for _ in range(100)] + [text("###") for _ in range(3)] + [text() + " ###"]
     kept = {r.doc_id: r.kept for r in judged(documents(spark, texts)).collect()}
     assert sorted(k for k in kept if not kept[k]) == [100, 101, 102]
+
+
+def test_much_junk_does_not_widen_the_limits(spark):
+    rng = random.Random(5)
+    text = lambda end="": " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) + end for _ in range(120))
+    texts = [text() for _ in range(120)] + [text("#") for _ in range(80)]
+    kept = {r.doc_id for r in judged(documents(spark, texts)).collect() if r.kept}
+    assert kept == {*range(120)}

@@ -43,3 +43,33 @@ def test_names_match_gender_and_script_without_collisions(spark):
 def test_ordinary_numbers_stay():
     text = "order 1234567812345678 of 2024-01-02, 3.14159, version 1.2.3, 999.1.2.3 and 12-34"
     assert replaced(text, 2, KEY) == (text, 0)
+
+
+def test_whole_names_and_later_mentions():
+    text = replaced("Mrs Anna Maria Keller called. Keller said no, and KELLER's brother too. Anna left.", 2, KEY)[0]
+    words = text.replace(".", "").replace(",", "").split()
+    assert not {"Anna", "Maria", "Keller", "KELLER's"} & {*words}
+    assert words[3] == words[5] and words[9] == words[3].upper() + "'s" and words[-2] == words[1]
+    smith, other = (replaced(f"Mr {letter}. Smith and Herr von Berg", 2, KEY)[0].split() for letter in "JK")
+    assert smith[1] not in ("J.", other[1]) and smith[2] == other[2] != "Smith" and smith[5] == "von" and smith[6] != "Berg"
+
+
+def test_a_neutral_title_keeps_the_gender_told_elsewhere():
+    first, later = replaced("Mrs Ingrid Keller came. Dr Ingrid Keller spoke.", 2, KEY)[0].split(". ")
+    assert first.split()[1] == later.split()[1] and later.split()[1].endswith("a")
+    assert replaced("Dr Anna Keller", 2, KEY)[0].split()[1] == replaced("Mrs Anna Keller", 2, KEY)[0].split()[1]
+
+
+def test_phone_numbers_in_any_grouping():
+    for phone in ("+4915112345678", "+49 30 1234567", "5551234567", "+33 1 23 45 67 89", "030 1234567", "+1 (017) 555-7713",
+                  "01 23 45 67 89", "+49 (0)30/1234567"):
+        text, count = replaced(f"call {phone}, please", 2, KEY)
+        assert count == 1 and phone not in text, phone
+        assert [c for c in text if not c.isdigit()] == [c for c in f"call {phone}, please" if not c.isdigit()]
+    assert surrogate("+4915112345678", "phone", KEY) == surrogate("+49 151 12345678", "phone", KEY).replace(" ", "")
+
+
+def test_clashing_column_and_empty_table(spark):
+    docs = documents(spark, ["Mr Stone"]).selectExpr("*", "'own' n_replaced", "1 row", "2 new")
+    assert with_surrogates(docs, KEY).first().n_replaced == 1
+    assert with_surrogates(docs.where("false"), KEY).columns == docs.drop("n_replaced").columns + ["n_replaced"]

@@ -27,12 +27,17 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 #: Encodings from narrow to wide, as pattern and alphabet.
 ENCODINGS = {
     "hex": ("^[0-9a-f]+$", "0123456789abcdef"),
+    "upper-case hex": ("^[0-9A-F]+$", "0123456789ABCDEF"),
     "base32": ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     "base36": ("^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    "upper-case base36": ("^[A-Z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     "base64": ("^.+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 }
 BINS = 5
 
+#: Keys written in groups, whose dashes don't belong to the encoding.
+GROUPED = "^(?:[0-9a-f]{4,}-)+[0-9a-f]{4,}$|^(?:[0-9A-Z]{4,}-)+[0-9A-Z]{4,}$"
+
 #: Largest estimated share of non-random tokens among those reported, and the p-value steps to choose from.
 FALSE_SHARE = 0.05
 STEPS = 20
@@ -90,8 +95,12 @@ def _upper_chi2(x: Column, half_freedom: int) -> Column:
 
 def randomness(token: Column) -> Column:
     """Combined p-value of three tests that a token's characters are drawn evenly and independently."""
-    plain = F.translate(F.rtrim(token, F.lit("=")), "-_", "+/")
+    bare = F.when(token.rlike(GROUPED), F.translate(token, "-", "")).otherwise(
+        F.translate(F.rtrim(token, F.lit("=")), "-_", "+/"))
+    return _let(bare, _battery)
+
 
+def _battery(plain: Column) -> Column:
     def tested(alphabet: str) -> Column:
         size, n = len(alphabet), F.char_length(plain)
         ranks = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
@@ -128,7 +137,8 @@ def cuts(tokens: DataFrame) -> dict[int, float]:
     """The lowest p-value to report for each length class, from (``length``, ``p``) of all tokens.
 
     Random tokens spread evenly over p, so those in its upper half tell how
-    many there are in all. What exceeds their number above a cut isn't random.
+    many there are in all. What exceeds their number above a cut isn't random,
+    but for the standard error of that estimate, which matters only for few tokens.
     """
     counts = (tokens.groupBy(length_class(F.col("length")).alias("length"),
                              F.least(F.floor(F.col("p") * STEPS), F.lit(STEPS - 1)).cast("int").alias("step"))
@@ -139,7 +149,7 @@ def cuts(tokens: DataFrame) -> dict[int, float]:
         random = 2 * sum(n for step, n in steps.items() if step >= STEPS // 2)
         for step in range(1, STEPS // 2 + 1):
             above = sum(n for k, n in steps.items() if k >= step)
-            if above - random * (1 - step / STEPS) <= FALSE_SHARE * above:
+            if above - random * (1 - step / STEPS) - random**0.5 <= FALSE_SHARE * above:
                 break
         found[length] = step / STEPS
     return found

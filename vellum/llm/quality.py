@@ -1,9 +1,10 @@
 """Quality rules whose limits follow the data.
 
 Each rule measures documents. Its limits come from quantile sketches kept per
-language and source: a document fails when it lies far outside the middle half
-of its group. Sketches of a language's sources merge into one for the language,
-and a document has to be outside the limits of both.
+language and source: a document fails when it lies far from the middle of its
+group. The narrower side of the middle half sets the scale, so junk that fills
+nearly half of a group doesn't widen its limits. Sketches of a language's sources
+merge into one for the language, and a document has to be outside the limits of both.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ MOST_REPEATED = 0.5
 #: so that groups of nearly equal documents don't lose slightly different ones.
 RULES = {"word_length": 0.5, "symbol_share": 0.05, "dup_line_share": 0.1, "repeat_share": 0.1}
 
-#: A document fails a rule beyond this many widths from the middle half.
-WIDTHS = 4
+#: A document fails a rule beyond this many widths of the middle half from the median.
+WIDTHS = 4.5
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -84,9 +85,9 @@ def limits(rates: DataFrame) -> DataFrame:
     def fences(rule: str, least: float) -> list[Column]:
         ends = []
         for sketch in (rule, f"{rule}_all"):
-            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-            reach = WIDTHS * F.greatest(high - low, F.lit(least))
-            ends.append((low - reach, high + reach))
+            low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+            reach = WIDTHS * F.greatest(2 * F.least(high - middle, middle - low), F.lit(least))
+            ends.append((middle - reach, middle + reach))
         return [F.least(*[e[0] for e in ends]).alias(f"{rule}_low"),
                 F.greatest(*[e[1] for e in ends]).alias(f"{rule}_high")]
 
