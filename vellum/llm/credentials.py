@@ -40,7 +40,7 @@ GROUPED = "^(?:[0-9a-f]{4,}-)+[0-9a-f]{4,}$|^(?:[0-9A-Z]{4,}-)+[0-9A-Z]{4,}$"
 
 #: Largest estimated share of non-random tokens among those reported, and the p-value steps to choose from.
 FALSE_SHARE = 0.05
-STEPS = 20
+STEPS = 100
 
 
 def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -142,7 +142,7 @@ def cuts(tokens: DataFrame) -> dict[int, float]:
     """
     counts = (tokens.groupBy(length_class(F.col("length")).alias("length"),
                              F.least(F.floor(F.col("p") * STEPS), F.lit(STEPS - 1)).cast("int").alias("step"))
-              .count().collect())  # at most 11 classes of 20 steps
+              .count().collect())  # at most 11 classes of 100 steps
     found = {}
     for length in {row["length"] for row in counts}:
         steps = {row["step"]: row["count"] for row in counts if row["length"] == length}
