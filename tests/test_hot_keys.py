@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.fixtures import frame, question_frame
+from vellum import schemas
 from vellum.operators import backfill, edits, repair
 from vellum.operators.ordering import ordinal
 from vellum.operators.versions import dedupe_by_position, flag_latest, latest_per_key
@@ -99,3 +101,26 @@ def test_hot_key_joins_are_split(skewed_tables, job):
     result = job(*skewed_tables)
     result.collect()
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def tag_links(spark, n):
+    """Hashtags of question 7, each with a description, and the tables that the backfill reads besides."""
+    defs = spark.range(n).select("id", F.concat(F.lit("tag"), "id").alias("hashtag"), F.sha2(F.col("id").cast("string"), 256).alias("description"))
+    return {"hashtag_defs": defs, "hashtag_links": defs.select(F.lit(7).cast("long").alias("question_id"), F.col("id").alias("hashtag")),
+            "center_info": spark.createDataFrame([(1, "north")], "id long, name string"),
+            "legacy_questions": frame(spark, schemas.LEGACY_QUESTIONS, [{"id": k} for k in range(1, 40)]),
+            "legacy_content": frame(spark, schemas.LEGACY_CONTENT, [{"qns_id": 7, "language": 1}])}
+
+
+def versions(spark, n):
+    rows = spark.range(n).select(F.lpad(F.hex("id"), 24, "0").alias("_id"), F.lit(7).cast("long").alias("oldQuestionId"), "id")
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in question_frame(spark, []).schema if f.name not in ("_id", "oldQuestionId", "version", "questionId")]
+    return rows.select("_id", "oldQuestionId", F.col("id").alias("version"), F.lit("q7").alias("questionId"), *empty)
+
+
+def test_versions_of_a_question_with_many_hashtags_are_dealt_out(skewed_tables, spark):
+    t, docs = tag_links(spark, 5000), skewed_tables[0]
+    rows, _ = backfill.backfill_questions(docs, t["legacy_questions"], t["center_info"], t["hashtag_links"], t["hashtag_defs"])
+    tasks = rows.where("oldQuestionId = 7").select(F.size("hashTags").alias("n"), F.spark_partition_id().alias("task")).groupBy("n", "task").count().collect()
+    assert {r.n for r in tasks} == {5000} and len(tasks) > 2
+    assert sum(r["count"] for r in tasks) == docs.where("oldQuestionId = 7").count()
