@@ -1,6 +1,7 @@
 """Operators stay exact when one key holds a third of all rows."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from vellum import schemas
 from vellum.operators import backfill, edits, repair
 from vellum.operators.ordering import ordinal
 from vellum.operators.versions import dedupe_by_position, flag_latest, latest_per_key
+from vellum.plans import backfill as plans
 from vellum.plans.versions import select_versions
 from vellum.schemas import CONTENT, TAXONOMY
 
@@ -118,9 +120,28 @@ def versions(spark, n):
     return rows.select("_id", "oldQuestionId", F.col("id").alias("version"), F.lit("q7").alias("questionId"), *empty)
 
 
+def shuffled_bytes(plan) -> int:
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    children = plan.children()
+    own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    return own + sum(shuffled_bytes(children.apply(k)) for k in range(children.size()))
+
+
 def test_versions_of_a_question_with_many_hashtags_are_dealt_out(skewed_tables, spark):
     t, docs = tag_links(spark, 5000), skewed_tables[0]
     rows, _ = backfill.backfill_questions(docs, t["legacy_questions"], t["center_info"], t["hashtag_links"], t["hashtag_defs"])
     tasks = rows.where("oldQuestionId = 7").select(F.size("hashTags").alias("n"), F.spark_partition_id().alias("task")).groupBy("n", "task").count().collect()
     assert {r.n for r in tasks} == {5000} and len(tasks) > 2
     assert sum(r["count"] for r in tasks) == docs.where("oldQuestionId = 7").count()
+
+
+def test_preview_does_not_move_the_hashtags_of_every_version(skewed_tables, spark, monkeypatch):
+    t = tag_links(spark, 1000) | {"question_docs": versions(spark, 1000)}
+    monkeypatch.setattr(plans, "Tables", lambda *_: SimpleNamespace(**t))
+    counts = plans.preview_question_backfill(spark, "")
+    assert {r.field: (r.matched, r.modified) for r in counts.collect()}["hashTags"] == (1000, 1000)
+    assert shuffled_bytes(counts._jdf.queryExecution().executedPlan()) < 5_000_000
