@@ -1,17 +1,19 @@
 """Operators stay exact when one key holds a third of all rows."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import frame, question_frame
+from tests.fixtures import frame, question_frame, solution_frame
 from vellum import schemas
 from vellum.operators import backfill, edits, repair
 from vellum.operators.ordering import ordinal
 from vellum.operators.versions import dedupe_by_position, flag_latest, latest_per_key
 from vellum.plans import backfill as plans
+from vellum.plans import updates
 from vellum.plans.versions import select_versions
 from vellum.schemas import CONTENT, TAXONOMY
 
@@ -145,3 +147,14 @@ def test_preview_does_not_move_the_hashtags_of_every_version(skewed_tables, spar
     counts = plans.preview_question_backfill(spark, "")
     assert {r.field: (r.matched, r.modified) for r in counts.collect()}["hashTags"] == (1000, 1000)
     assert shuffled_bytes(counts._jdf.queryExecution().executedPlan()) < 5_000_000
+
+
+def test_migrated_versions_share_the_room_of_their_hashtags(spark, tmp_out):
+    t = tag_links(spark, 2000) | {
+        "question_docs": versions(spark, 1000), "solution_docs": solution_frame(spark, []), "spark": spark,
+        "version_pointers": spark.createDataFrame([], schemas.VERSION_POINTERS)}
+    tables, latest = updates.migrated_tables(SimpleNamespace(**t), tmp_out, 1)
+    sizes = tables["question_docs"].after.select(F.size("hashTags").alias("n")).groupBy("n").count().collect()
+    assert [tuple(r) for r in sizes] == [(2000, 1000)]
+    assert [(r.version, r.status, len(r.hashTags)) for r in latest.collect()] == [(999, 2, 2000)]
+    assert sum(p.stat().st_size for p in Path(tmp_out, "question_docs.parquet").iterdir()) < 1_000_000
