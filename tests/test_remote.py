@@ -152,3 +152,15 @@ def test_fill_blank_solutions_only_language_one_and_empty(spark):
     assert sorted(tuple(r) for r in new.collect()) == sorted(
         [(1, 1, "new1"), (1, 2, ""), (2, 1, "kept"), (3, 1, None), (4, 1, "new4"), (4, 1, '" "')],
         key=repr)
+
+
+def test_long_responses_are_held_a_few_at_a_time(spark, monkeypatch):
+    usual = remote._map_calls
+
+    def few(call, payloads, *rest):
+        assert len(payloads) <= 64
+        return usual(call, payloads, *rest)
+
+    monkeypatch.setattr(remote, "_map_calls", few)
+    answers = remote.call_per_row(spark.range(300).coalesce(1), lambda row: (200, str(row["id"])), ["id"]).collect()
+    assert sorted((r.id, r.response) for r in answers) == [(k, str(k)) for k in range(300)]

@@ -42,6 +42,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_ATTEMPTS = 5
 DEFAULT_BASE_DELAY = 2.0
 DEFAULT_CONCURRENCY = 8
+HELD_RESPONSES = 64
 
 
 def with_retries(call: Callable, payload, attempts: int = DEFAULT_ATTEMPTS,
@@ -154,13 +155,14 @@ def call_per_row(requests: DataFrame, call: Callable[[dict], tuple[int, str]], c
 
     ``call`` returns ``(status_code, body)``. Adds ``status_code``, ``response``,
     ``attempts`` and ``error`` to the request columns; a transport failure on
-    every attempt leaves ``status_code`` NULL with the error text.
+    every attempt leaves ``status_code`` NULL with the error text. Responses can be
+    long, so a task holds those of a few requests at a time.
     """
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                        for f in requests.select(*columns).schema.fields) + ", " + RESPONSE_FIELDS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in (frame[k:k + HELD_RESPONSES] for frame in batches for k in range(0, len(frame), HELD_RESPONSES)):
             codes, bodies, used_list, errors = [], [], [], []
             records = pdf[columns].to_dict("records")
             for result, used, error in _map_calls(call, records, attempts, base_delay, concurrency):
