@@ -1,6 +1,8 @@
 """Deliveries that are taken up from a ledger, id ranges with equal work, and the single-correct flag."""
 
+import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -49,6 +51,20 @@ def test_unfinished_batches_and_no_documents(spark, tmp_out):
     assert deliver_in_two_runs(lines(spark, 0), refuse, f"{tmp_out}/b").count() == 0
 
 
+def test_a_waiting_batch_does_not_hold_up_others(spark, tmp_out):
+    def slow(batch, request, payload):
+        start = time.time()
+        time.sleep(0.5)
+        with open(f"{tmp_out}/times", "a") as log:
+            log.write(f"{os.getpid()} {start} {time.time()}\n")
+        return [None]
+
+    deliver_batches(numbered_batches(lines(spark, 12), 1), slow, f"{tmp_out}/ledger", 1, waves=1)
+    with open(f"{tmp_out}/times") as log:
+        sent = sorted((pid, float(start), float(end)) for pid, start, end in map(str.split, log))
+    assert len(sent) == 12 and any(a[0] == b[0] and b[1] < a[2] for a, b in zip(sent, sent[1:]))
+
+
 @pytest.mark.parametrize("parts", [1, 4, 16, 60])
 def test_balanced_ranges(spark, parts):
     draw = random.Random(parts)

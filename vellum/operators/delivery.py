@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import count, groupby
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators.ordering import ordinal
-from vellum.operators.remote import DEFAULT_ATTEMPTS, DEFAULT_BASE_DELAY, with_retries
+from vellum.operators.remote import DEFAULT_ATTEMPTS, DEFAULT_BASE_DELAY, DEFAULT_CONCURRENCY, with_retries
 from vellum.session import cut_lineage
 
 # Sent to the Python workers by value, as in the module for other service calls.
@@ -41,42 +41,43 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 def deliver_batches(batches: DataFrame, send: Callable[[int, int, str], list], ledger: str, run: int,
                     until: int | None = None, waves: int = 4, attempts: int = DEFAULT_ATTEMPTS,
-                    base_delay: float = DEFAULT_BASE_DELAY) -> None:
+                    base_delay: float = DEFAULT_BASE_DELAY, concurrency: int = DEFAULT_CONCURRENCY) -> None:
     """Send the batches that the ledger doesn't list as finished, or those of them below ``until``.
 
     ``send(batch, request, payload)`` gets the number of the batch and of its
     request, over all runs, by which the service can tell a repeated one. It
     returns a result per document, ``None`` or an error text. Such errors are
     final: the batch is finished all the same. A batch whose requests all fail isn't.
+    Each task has up to ``concurrency`` batches under way, so one that waits to be sent
+    again doesn't hold up the others.
     """
     spark = batches.sparkSession
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
 
+    def sent_batch(batch: int, sent: int, lines: list) -> pd.DataFrame:
+        requests = count(int(sent) + 1)
+        payload = "".join(f"{action}\n{body}\n" for _, action, body in lines)
+        items, used, error = with_retries(lambda text: send(batch, next(requests), text), payload, attempts, base_delay)
+        rejects = []
+        if error is None:
+            items = [*items, *["no result"] * (len(lines) - len(items))]
+            rejects = [{"doc_id": doc, "error": item} for (doc, _, _), item in zip(lines, items) if item is not None]
+        done = error is None
+        return pd.DataFrame([(batch, len(lines), run, used, done, done * (len(lines) - len(rejects)), len(rejects),
+                              rejects, error)], columns=[f.split()[0] for f in LEDGER.split(", ")])
+
     def deliver(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending, current = [], None
-
-        def flush() -> pd.DataFrame:
-            batch, sent = current
-            requests = count(int(sent) + 1)
-            payload = "".join(f"{action}\n{body}\n" for _, action, body in pending)
-            items, used, error = with_retries(lambda text: send(batch, next(requests), text), payload, attempts, base_delay)
-            rejects = []
-            if error is None:
-                items = [*items, *["no result"] * (len(pending) - len(items))]
-                rejects = [{"doc_id": doc, "error": item} for (doc, _, _), item in zip(pending, items) if item is not None]
-            done = error is None
-            return pd.DataFrame([(batch, len(pending), run, used, done, done * (len(pending) - len(rejects)), len(rejects),
-                                  rejects, error)], columns=[f.split()[0] for f in LEDGER.split(", ")])
-
-        for frame in frames:
-            for batch, sent, *line in frame[["batch", "sent", "doc_id", "action", "body"]].itertuples(index=False):
-                if pending and batch != current[0]:
-                    yield flush()
-                    pending = []
-                current = batch, sent
-                pending.append(line)
-        if pending:
-            yield flush()
+        from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+        rows = (row for frame in frames for row in
+                frame[["batch", "sent", "doc_id", "action", "body"]].itertuples(index=False, name=None))
+        under_way = set()
+        with ThreadPoolExecutor(concurrency) as pool:
+            for (batch, sent), own in groupby(rows, key=lambda row: row[:2]):
+                under_way.add(pool.submit(sent_batch, batch, sent, [row[2:] for row in own]))
+                if len(under_way) >= concurrency:
+                    done, under_way = wait(under_way, return_when=FIRST_COMPLETED)
+                    yield from (f.result() for f in done)
+            yield from (f.result() for f in under_way)
 
     for wave in range(waves):
         past = read_ledger(spark, ledger).groupBy("batch").agg(F.sum("requests").alias("sent"), F.bool_or("finished").alias("done"))
