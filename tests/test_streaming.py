@@ -84,6 +84,26 @@ def test_no_message_when_the_latest_document_stays(spark, tmp_out):
     assert sorted((r.batch_id, r.key) for r in sent) == [(0, "q1_1"), (0, "q2_1"), (2, "q2_1")]
 
 
+def state_partitions(spark, run, work):
+    """How many partitions of state a job has in a session that asks for 64."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        run()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return sum(name.isdigit() for name in os.listdir(f"{work}/checkpoint/state/0"))
+
+
+def test_state_of_change_messages_follows_the_cores(spark, tmp_out):
+    qs = arriving(spark, f"{tmp_out}/q", [question("a", 1, 1, "q1", 1)])
+    work, cores = f"{tmp_out}/work", spark.sparkContext.defaultParallelism
+    assert state_partitions(spark, lambda: run_change_messages(spark, qs, work), work) == 2 * cores
+    chosen = f"{tmp_out}/chosen"
+    assert state_partitions(spark, lambda: run_change_messages(spark, qs, chosen, state_partitions=3), chosen) == 3
+
+
 def test_change_messages_stream_matches_batch(spark, tmp_out):
     t = Tables(spark, data_dir("sf0.001"))
     part = F.pmod(F.xxhash64("_id"), F.lit(3))

@@ -36,10 +36,11 @@ def run_language_index(spark: SparkSession, questions_path: str, solutions_path:
 def run_change_messages(spark: SparkSession, questions_path: str, work_root: str,
                         client_id: str = DEFAULT_CLIENT_ID, entity_type: str = DEFAULT_ENTITY_TYPE,
                         operation: str = DEFAULT_OPERATION,
-                        files_per_trigger: int = 1, snapshot_every: int = 20) -> ChangeMessageStream:
+                        files_per_trigger: int = 1, snapshot_every: int = 20,
+                        state_partitions: int | None = None) -> ChangeMessageStream:
     """Emit change messages for every key whose latest document changed in the arrived files."""
     job = ChangeMessageStream(spark, f"{work_root}/messages", client_id, entity_type, operation,
-                              snapshot_every=snapshot_every)
+                              snapshot_every=snapshot_every, state_partitions=state_partitions)
     query = job.start(table_stream(spark, questions_path, QUESTION_DOCS, files_per_trigger),
                       f"{work_root}/checkpoint")
     query.awaitTermination()

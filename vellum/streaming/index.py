@@ -9,7 +9,9 @@ the shuffle. In update mode each micro-batch sees only the keys whose state
 changed, rebuilds their rows with the same functions as the batch jobs, and
 writes them to batch-partitioned logs (see ``changelog``). The rows of a
 micro-batch are checkpointed once, since several outputs are derived from
-them and recomputing would re-run the stateful step.
+them and recomputing would re-run the stateful step. Every batch opens and
+commits each partition of the state and writes its outputs by it, so their number
+follows the cores (see ``started``).
 
 The language index log holds, per batch, the full new rows of each rebuilt
 key (``docs``), the keys rebuilt (``keys``) and deletes for every ``_id`` that was in
@@ -24,7 +26,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vellum.operators.messages import change_messages, content_languages, message_json
 from vellum.operators.search import (QUESTION_FIELDS, SOLUTION_FLAGS, language_documents,
@@ -45,6 +47,21 @@ def table_stream(spark: SparkSession, path: str, ddl: str, files_per_trigger: in
                  .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
+def started(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
+    """Start a stateful query with so many partitions of state: by default two for each core, or the session's if fewer.
+
+    Adaptive execution never merges partitions of state, and a query keeps the
+    number that it first started with. The session's own setting is left as it was.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def latest_state(questions: DataFrame, solutions: DataFrame) -> DataFrame:
     """Per key: latest question fields ``q`` and latest solution flags ``s``."""
     s = solutions.where(F.col(KEY).isNotNull()).select(
@@ -131,7 +148,9 @@ class ChangeMessageStream:
     """
 
     def __init__(self, spark: SparkSession, out_root: str, client_id: str, entity_type: str,
-                 operation: str = "UPSERT", clock=time.time, snapshot_every: int = 20):
+                 operation: str = "UPSERT", clock=time.time, snapshot_every: int = 20,
+                 state_partitions: int | None = None):
+        self.state_partitions = state_partitions
         self.snapshot_every = snapshot_every
         self.spark = spark
         self.out_root = out_root
@@ -170,7 +189,7 @@ class ChangeMessageStream:
         writer = (state.writeStream.outputMode("update")
                   .option("checkpointLocation", checkpoint).foreachBatch(self._process))
         writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+        return started(self.spark, writer, self.state_partitions)
 
     def messages(self) -> DataFrame:
         """The last message per content element of each key's latest document."""
