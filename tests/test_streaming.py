@@ -76,6 +76,13 @@ def test_ids_that_another_key_holds_are_not_deleted(spark, tmp_out):
     assert [(r.batch_id, r.old_question_id, r._id) for r in deletes.collect()] == [(2, 2, "_1")]
 
 
+def test_state_of_the_language_index_follows_the_cores(spark, tmp_out):
+    qs, ss, work = arriving(spark, f"{tmp_out}/q", [question("a", 1, 1, "q1", 1)]), f"{tmp_out}/s", f"{tmp_out}/work"
+    spark.createDataFrame([], struct_type(SOLUTION_DOCS)).write.parquet(ss)
+    cores = spark.sparkContext.defaultParallelism
+    assert state_partitions(spark, lambda: run_language_index(spark, qs, ss, work), work) == 2 * cores
+
+
 def test_no_message_when_the_latest_document_stays(spark, tmp_out):
     qs = arriving(spark, f"{tmp_out}/q", [question("b", 1, 5, "q1", 1), question("x", 2, 1, "q2", 1)],
                   [question("a", 1, 4, "q1", 1)], [question("y", 2, 2, "q2", 1)], [question("z", 2, 1, "q2", 1)])

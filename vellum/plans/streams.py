@@ -23,9 +23,10 @@ STREAM_MESSAGE_COLUMNS = ["oldQuestionId", "content_position", "uniqueIdentifier
 
 def run_language_index(spark: SparkSession, questions_path: str, solutions_path: str,
                        work_root: str, source_root: str = DEFAULT_SOURCE_ROOT,
-                       files_per_trigger: int = 1, snapshot_every: int = 20) -> LanguageIndexStream:
+                       files_per_trigger: int = 1, snapshot_every: int = 20,
+                       state_partitions: int | None = None) -> LanguageIndexStream:
     """Bring the language index under ``work_root`` up to date with the arrived files."""
-    job = LanguageIndexStream(spark, f"{work_root}/index", source_root, snapshot_every)
+    job = LanguageIndexStream(spark, f"{work_root}/index", source_root, snapshot_every, state_partitions)
     query = job.start(table_stream(spark, questions_path, QUESTION_DOCS, files_per_trigger),
                       table_stream(spark, solutions_path, SOLUTION_DOCS, files_per_trigger),
                       f"{work_root}/checkpoint")

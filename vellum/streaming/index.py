@@ -95,8 +95,9 @@ class LanguageIndexStream:
     """Keeps the per-language search index current from question and solution streams."""
 
     def __init__(self, spark: SparkSession, out_root: str, source_root: str = "",
-                 snapshot_every: int = 20):
+                 snapshot_every: int = 20, state_partitions: int | None = None):
         self.spark = spark
+        self.state_partitions = state_partitions
         self.out_root = out_root
         self.source_root = source_root
         self.snapshot_every = snapshot_every
@@ -124,7 +125,7 @@ class LanguageIndexStream:
         writer = (state.writeStream.outputMode("update")
                   .option("checkpointLocation", checkpoint).foreachBatch(self._process))
         writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+        return started(self.spark, writer, self.state_partitions)
 
     def index(self) -> DataFrame:
         """The index now: the rows of each key's latest rebuild."""
