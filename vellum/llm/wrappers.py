@@ -21,7 +21,7 @@ from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.llm.storage import stored
@@ -54,9 +54,6 @@ MOST = 0.6
 #: Elements nested more deeply than this are taken as one with the element at this depth, but for asides.
 DEEPEST = 30
 
-#: Pages by which a host's element with such a name is judged.
-JUDGED_PAGES = 16
-
 #: A block is part of the template if this share of a host's different pages has it, of this many pages at least.
 CONSTANT = 0.9
 LEAST_PAGES = 3
@@ -125,33 +122,68 @@ def digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest())
 
 
-def judged_pages(pages: dict[int, tuple]) -> dict[tuple[str, ...], list[int]]:
-    """For each element with a hint, the pages to judge it by: those with the smallest digests, so any order gives the same."""
-    found: dict[tuple[str, ...], list[int]] = {}
-    for page in sorted(pages):
-        for element in {e for path, _, _ in pages[page] for e in hinted(path)}:
-            if len(chosen := found.setdefault(element, [])) < JUDGED_PAGES:
-                chosen.append(page)
-    return found
+def page_elements(host: str, html: str | None) -> tuple[list[str], list[int], list[int], list[int]]:
+    """The elements of a page with a hint, and for each block shown the number of the innermost one around it
+    (-1: none), a digest of its host and text, and its length."""
+    found = [(["/".join(e) for e in hinted(path)], text) for path, text, _ in blocks(html or "") if not is_aside(path, frozenset())]
+    elements = sorted({e for around, _ in found for e in around})
+    number = {e: k for k, e in enumerate(elements)}
+    return (elements, [number[around[-1]] if around else -1 for around, _ in found],
+            [digest(f"{host}\n{text}") >> 1 for _, text in found], [len(text) for _, text in found])
 
 
-def asides_of(pages: dict[int, tuple]) -> frozenset[str]:
-    """The elements with a hint that hold less than most of the text that differs between the pages they are on.
+def host_asides(pages: DataFrame) -> DataFrame:
+    """``host`` and ``asides``: its elements with a hint that hold less than most of the text that differs between
+    the pages they are on.
 
-    ``pages`` has the path, digest and length of each page's blocks.
+    All pages of a host count, copies of a page once. Text is the same if over half
+    of the pages with the element have it, or over half of all pages with any hint.
+    Text on one page only is summed up before anything is counted by element.
     """
-    def constant(chosen) -> set[int]:
-        times = Counter(text for page in chosen for text in {text for _, text, _ in pages[page]})
-        return {text for text, n in times.items() if len(chosen) > 1 and 2 * n > len(chosen)}
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [(host, *page_elements(host, html)) for host, html in zip(frame["host"], frame["html"])]
+            yield pd.DataFrame([page for page in found if page[1]], columns=["host", "elements", "inside", "texts", "sizes"])
 
-    found, common = set(), constant(pages)
-    for element, chosen in judged_pages(pages).items():
-        same = common | constant(chosen)
-        differing = [(path, size) for page in chosen for path, text, size in pages[page] if text not in same]
-        inside = sum(size for path, size in differing if path[:len(element)] == element)
-        if not inside or inside < MOST * sum(size for _, size in differing):
-            found.add("/".join(element))
-    return frozenset(found)
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            pages, sizes = Counter(), Counter()
+            for layout, *found in zip(frame["layout"], frame["inside"], frame["texts"], frame["sizes"]):
+                seen = set()
+                for inside, text, size in zip(*(column.tolist() for column in found)):
+                    pages[layout, inside, text] += text not in seen
+                    sizes[layout, inside, text] += size
+                    seen.add(text)
+            yield pd.DataFrame([(*key, n, sizes[key]) for key, n in pages.items()],
+                               columns=["layout", "inside", "text", "n", "size"])
+
+    different = cut_lineage(pages.mapInPandas(read, "host string, elements array<string>, inside array<int>, "
+                                                    "texts array<long>, sizes array<long>").distinct()
+                            .withColumn("layout", F.xxhash64("host", "elements")))
+    layouts = stored(different.groupBy("layout", "host", "elements").agg(F.count("*").alias("pages")), "layouts")
+    # The host itself, named "", stands for all of its pages.
+    element = F.explode(F.concat(F.array(F.lit("")), "elements")).alias("element")
+    totals = layouts.select("host", "pages", element).groupBy("host", "element").agg(F.sum("pages").alias("pages"))
+    of_text = Window.partitionBy("text")
+    texts = (different.select("layout", "inside", "texts", "sizes")
+             .mapInPandas(counted, "layout long, inside int, text long, n long, size long")
+             .repartition("text").withColumn("on_host", F.sum("n").over(of_text))
+             .withColumn("text", F.when(F.col("on_host") > 1, F.col("text")))
+             .groupBy("layout", "inside", "text").agg(F.sum("n").alias("n"), F.sum("size").alias("size")))
+    around = F.concat(F.when(F.col("inside") >= 0, F.get("elements", "inside")).otherwise(""), F.lit("/"))
+    held = (texts.join(layouts, "layout").select("host", "text", "n", "size", around.alias("around"), element)
+            .groupBy("host", "element", "text").agg(
+                F.sum("n").alias("n"), F.sum("size").alias("size"),
+                F.sum(F.when(F.expr("startswith(around, element || '/')"), F.col("size")).otherwise(0)).alias("inside")))
+    same = F.col("text").isNotNull() & (F.col("pages") > 1) & (2 * F.col("n") > F.col("pages"))
+    judged = cut_lineage(held.join(totals, ["host", "element"]).withColumn("same", same))
+    common = judged.where("element = '' AND same").select("host", "text")
+    differing = judged.where("element != ''").withColumn("size", F.when(F.col("same"), 0).otherwise(F.col("size"))).withColumn(
+        "inside", F.when(F.col("same"), 0).otherwise(F.col("inside"))).join(common, ["host", "text"], "left_anti")
+    kept = differing.groupBy("host", "element").agg(F.sum("inside").alias("inside"), F.sum("size").alias("size")).where(
+        (F.col("inside") > 0) & (F.col("inside") >= MOST * F.col("size"))).select("host", "element")
+    return (totals.where("element != ''").join(kept, ["host", "element"], "left_anti")
+            .groupBy("host").agg(F.sort_array(F.collect_list("element")).alias("asides")))
 
 
 def skeleton(paths: list[tuple[str, ...]]) -> tuple:
@@ -267,43 +299,37 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     Each task merges its own pages of a host first, so one wrapper per task and host is shuffled.
     """
-    def needed(pages: dict[int, tuple]) -> dict[int, tuple]:
-        return {page: pages[page] for page in sorted({p for chosen in judged_pages(pages).values() for p in chosen})}
-
-    def merged(rows: Iterator[tuple[str, tuple, dict, dict]]) -> dict[str, list]:
+    def merged(rows: Iterator[tuple[str, tuple, dict]]) -> dict[str, list]:
         hosts: dict[str, list] = {}
-        for host, parts, sizes, texts in rows:
-            state = hosts.setdefault(host, [parts, Counter(), {}, 4 * JUDGED_PAGES])
+        for host, parts, sizes in rows:
+            state = hosts.setdefault(host, [parts, Counter()])
             state[0] = aligned(state[0], parts)
             state[1].update(sizes)
-            state[2].update(texts)
-            if len(state[2]) > state[3]:
-                state[2] = needed(state[2])
-                state[3] = 2 * len(state[2]) + JUDGED_PAGES
-        return {host: [parts, sizes, needed(texts)] for host, (parts, sizes, texts, _) in hosts.items()}
+        return hosts
 
     def page(host: str, html: str | None):
         sizes, found = Counter(), [*blocks(html or "")]
         for path, text, _ in found:
             sizes[path] += len(text)
-        texts = tuple((path, digest(text), len(text)) for path, text, _ in found if not is_aside(path, frozenset()))
-        return host, skeleton([path for path, *_ in found]), sizes, {digest(repr(texts)): texts}
+        return host, skeleton([path for path, *_ in found]), sizes
 
     def per_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hosts = merged(page(host, html) for frame in frames for host, html in zip(frame["host"], frame["html"]))
-        yield pd.DataFrame([(host, repr((parts, dict(sizes), texts))) for host, (parts, sizes, texts) in hosts.items()],
+        yield pd.DataFrame([(host, repr((parts, dict(sizes)))) for host, (parts, sizes) in hosts.items()],
                            columns=["host", "state"])
 
     def per_host(frame: pd.DataFrame) -> pd.DataFrame:
         from ast import literal_eval
         states = sorted(frame["state"])
-        [(host, (parts, sizes, texts))] = merged((frame["host"][0], *literal_eval(s)) for s in states).items()
-        asides = asides_of(texts)
-        return pd.DataFrame([(host, written(parts), "/".join(main_element(parts, sizes, asides)), sorted(asides))],
+        [(host, (parts, sizes))] = merged((frame["host"][0], *literal_eval(s)) for s in states).items()
+        asides = sorted(frame["asides"][0])
+        return pd.DataFrame([(host, written(parts), "/".join(main_element(parts, sizes, frozenset(asides))), asides)],
                             columns=["host", "wrapper", "main", "asides"])
 
-    return (pages.select(_host_of().alias("host"), F.col("html").cast("string"))
-            .mapInPandas(per_task, "host string, state string")
+    known = pages.select(_host_of().alias("host"), F.col("html").cast("string"))
+    none = F.array().cast("array<string>")
+    return (known.mapInPandas(per_task, "host string, state string")
+            .join(stored(host_asides(known), "asides"), "host", "left").withColumn("asides", F.coalesce("asides", none))
             .groupBy("host").applyInPandas(per_host, "host string, wrapper string, main string, asides array<string>"))
 
 
