@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import frame, question_frame, solution_frame
 from vellum import schemas
-from vellum.operators import backfill, edits, repair
+from vellum.operators import backfill, edits, papers, repair
 from vellum.operators.ordering import ordinal
 from vellum.operators.versions import dedupe_by_position, flag_latest, latest_per_key
 from vellum.plans import backfill as plans
@@ -107,6 +107,17 @@ def test_hot_key_joins_are_split(skewed_tables, job):
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_homework_documents_are_not_sorted_to_find_their_centre(skewed_tables):
+    docs, keys = skewed_tables
+    homework = docs.select("_id", F.lit(1).alias("oldPaperId"), "oldQuestionId", F.lit("old").alias("centerName"))
+    mapping = keys.select(F.col("oldQuestionId").alias("id"), F.lit(1).alias("paper_id"), F.col("oldQuestionId").alias("question_id"),
+                          F.when(F.col("oldQuestionId") == 7, "new").alias("center_name"))
+    result = papers.backfill_homework_center(homework, mapping)
+    hot = docs.where("oldQuestionId = 7").count()
+    assert {r.centerName: r["count"] for r in result.groupBy("centerName").count().collect()} == {"new": hot, "old": docs.count() - hot}
+    assert "SortMergeJoin" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def tag_links(spark, n):
     """Hashtags of question 7, each with a description, and the tables that the backfill reads besides."""
     defs = spark.range(n).select("id", F.concat(F.lit("tag"), "id").alias("hashtag"), F.sha2(F.col("id").cast("string"), 256).alias("description"))
