@@ -12,7 +12,8 @@ from vellum.operators.search import build_language_documents
 from vellum.plans.streams import run_change_messages, run_language_index, run_tag_requests
 from vellum.schemas import QUESTION_DOCS, SOLUTION_DOCS, struct_type
 from vellum.sources.tables import Tables
-from vellum.streaming.index import INDEX_COLUMNS
+from vellum.streaming import changelog
+from vellum.streaming.index import INDEX_COLUMNS, removed_ids
 
 
 def write_parts(df, folder, part_col, parts):
@@ -76,6 +77,23 @@ def test_ids_that_another_key_holds_are_not_deleted(spark, tmp_out):
     assert [(r.batch_id, r.old_question_id, r._id) for r in deletes.collect()] == [(2, 2, "_1")]
 
 
+def test_removed_ids_read_the_old_index_once(spark, tmp_out):
+    # Key 1 held "a" twice and "b", key 2 holds "b" too, and key 3 held "c" and has no rows now.
+    old = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "b"), (3, "c"), (4, "d")],
+                                "old_question_id bigint, _id string")
+    for batch, written in ((changelog.EMPTY_BATCH, old.limit(0)), (0, old)):
+        changelog.write_batch(written, tmp_out, "docs", batch)
+        changelog.write_batch(written.select("old_question_id").distinct(), tmp_out, "keys", batch)
+    before = changelog.fold(spark, tmp_out, "docs", "keys", "old_question_id", 0, None)
+    updated = spark.createDataFrame([(1,), (3,), (4,), (5,)], "oldQuestionId bigint")
+    docs = spark.createDataFrame([(4, "d"), (5, "e")], "old_question_id bigint, _id string")
+    gone = removed_ids(before, updated, docs)
+    found = gone.collect()
+    assert sorted((r.old_question_id, r._id) for r in found) == [(1, "a"), (3, "c")]
+    ran = gone._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan parquet [old_question_id") == 2, ran     # the rows and the keys of the index
+
+
 def test_state_of_the_language_index_follows_the_cores(spark, tmp_out):
     qs, ss, work = arriving(spark, f"{tmp_out}/q", [question("a", 1, 1, "q1", 1)]), f"{tmp_out}/s", f"{tmp_out}/work"
     spark.createDataFrame([], struct_type(SOLUTION_DOCS)).write.parquet(ss)

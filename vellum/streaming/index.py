@@ -85,10 +85,12 @@ def removed_ids(before: DataFrame, updated: DataFrame, docs: DataFrame) -> DataF
 
     ``before`` is the index before this batch; ``docs`` are the new rows of the ``updated`` keys.
     """
-    held = before.select("old_question_id", "_id").distinct()
-    keys = updated.select(F.col(KEY).alias("old_question_id"))
-    kept = held.join(keys, "old_question_id", "left_anti").select("_id").unionByName(docs.select("_id"))
-    return held.join(keys, "old_question_id", "left_semi").join(kept, "_id", "left_anti").select("old_question_id", "_id")
+    rebuilt = updated.select(F.col(KEY).alias("old_question_id"), F.lit(True).alias("rebuilt"))
+    # Ids are never null. Saying so here gives both uses of the old ids the same filter, so they share one read.
+    held = before.select("old_question_id", "_id").where("_id IS NOT NULL").distinct()
+    held = held.join(rebuilt, "old_question_id", "left")
+    kept = held.where("rebuilt IS NULL").select("_id").unionByName(docs.select("_id"))
+    return held.where("rebuilt").join(kept, "_id", "left_anti").select("old_question_id", "_id")
 
 
 class LanguageIndexStream:
@@ -104,7 +106,7 @@ class LanguageIndexStream:
 
     def _process(self, updated: DataFrame, batch_id: int) -> None:
         updated = cut_lineage(updated)
-        docs = rebuilt_documents(updated, self.source_root).persist()
+        docs = rebuilt_documents(updated, self.source_root)
         log.write_batch(docs, self.out_root, "docs", batch_id)
         gone = docs.select("old_question_id", "_id").limit(0)
         if batch_id > log.EMPTY_BATCH:
@@ -116,7 +118,6 @@ class LanguageIndexStream:
                         "keys", batch_id)
         log.write_snapshot_if_due(self.spark, self.out_root, "docs", "keys", "old_question_id",
                                   batch_id, self.snapshot_every)
-        docs.unpersist()
 
     def start(self, questions: DataFrame, solutions: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
