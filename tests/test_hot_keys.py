@@ -160,6 +160,27 @@ def test_preview_does_not_move_the_hashtags_of_every_version(skewed_tables, spar
     assert shuffled_bytes(counts._jdf.queryExecution().executedPlan()) < 5_000_000
 
 
+def test_preview_compares_content_without_moving_its_texts(spark, monkeypatch):
+    new = {"mismatched": True, "learningObjectives": ["a"], "displayAnswer": "", "displayOptions": "o"}
+    contents = [
+        None, [], [None], [{"language": None}],                             # no element has a legacy row
+        [{"language": 3, **new}], [{"language": 1, **new}],                 # no legacy row; one with the same values
+        [{"language": 1, **new, "displayAnswer": None}],                    # NULL is not ""
+        [{"language": 1, **new}, None, {"language": 2, **new}],             # the second language differs
+        [{"language": 1, **new, "learningObjectives": [None]}]]
+    docs = question_frame(spark, [{"_id": f"d{k}", "oldQuestionId": 7, "content": c} for k, c in enumerate(contents)]
+                          + [{"_id": "other", "oldQuestionId": None, "content": [{"language": 1}]}])
+    text = F.struct(F.repeat(F.lit("text "), 100_000).alias("text"))
+    docs = docs.withColumn("content", F.transform("content", lambda e: F.when(e.isNotNull(), e.withField("questionStem", text))))
+    legacy = {"qns_id": 7, "learning_objective": "a", "mismatched": "true", "display_answer": None, "display_options": "o"}
+    t = tag_links(spark, 1) | {"question_docs": docs, "legacy_content": frame(spark, schemas.LEGACY_CONTENT, [
+        {**legacy, "language": 1}, {**legacy, "language": 2, "display_options": None}, {**legacy, "language": None}])}
+    monkeypatch.setattr(plans, "Tables", lambda *_: SimpleNamespace(**t))
+    counts = plans.preview_question_backfill(spark, "")
+    assert {r.field: (r.matched, r.modified) for r in counts.collect()}["content"] == (4, 3)
+    assert shuffled_bytes(counts._jdf.queryExecution().executedPlan()) < 100_000
+
+
 def test_migrated_versions_share_the_room_of_their_hashtags(spark, tmp_out):
     t = tag_links(spark, 2000) | {
         "question_docs": versions(spark, 1000), "solution_docs": solution_frame(spark, []), "spark": spark,
