@@ -1,7 +1,10 @@
 """All personal data here is made up for the tests."""
 
+import re
+
 from tests.llm.helpers import documents
-from vellum.llm.surrogates import permuted, replaced, surrogate, with_surrogates
+from vellum.llm.surrogates import (KINDS, TITLES, _TITLE, _TITLE_START, _patterns, permuted, replaced, surrogate,
+                                   with_surrogates)
 
 KEY = b"test"
 
@@ -60,6 +63,25 @@ def test_a_neutral_title_keeps_the_gender_told_elsewhere():
     assert replaced("Dr Anna Keller", 2, KEY)[0].split()[1] == replaced("Mrs Anna Keller", 2, KEY)[0].split()[1]
 
 
+def test_numbers_are_found_however_they_start():
+    numbers, *_ = _patterns()
+    each = {kind: re.compile(pattern, re.A) for kind, pattern in KINDS.items() if kind != "email"}
+    samples = ["10.0.0.7", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "4111 1111 1111 1111", "123-45-6789",
+               "+49 30 1234567", "(030) 123-4567", "030 1234567", "5551234567", "", "AB", "+", "(", "É1", "x123-45-6789"]
+    assert {m.lastgroup for m in map(numbers.search, samples) if m} == {*each}
+    for sample in samples:
+        for text in (sample, f"A{sample}", f"no {sample}.", f"({sample})", f"+{sample}", f"é{sample}é", f"1 {sample}"):
+            found = numbers.search(text)
+            first = min(((m.start(), k, kind) for k, kind in enumerate(each) if (m := each[kind].search(text))), default=None)
+            assert (found and (found.start(), found.lastgroup)) == (first and (first[0], first[2])), text
+
+
+def test_every_title_passes_the_filter_of_titled_texts(spark):
+    texts = [f"{before}{title} Stone" for titles in TITLES.values() for title in titles for before in ("", "to ", "(")]
+    docs = documents(spark, [*texts, "Stone", "mr Stone", "XMr Stone", "", None])
+    assert docs.where(docs.text.rlike(_TITLE_START + _TITLE)).count() == len(texts)
+
+
 def test_phone_numbers_in_any_grouping():
     for phone in ("+4915112345678", "+49 30 1234567", "5551234567", "+33 1 23 45 67 89", "030 1234567", "+1 (017) 555-7713",
                   "01 23 45 67 89", "+49 (0)30/1234567"):

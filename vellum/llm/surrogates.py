op2_pseudonymous_documents: rule out most places in a text by one character

Symptom: Replacing personal data took 514 CPU seconds a GB, nearly all of it in searching texts that hold few numbers or names.
Evidence: In a profile of the replacement, 19.6 of 21.9 s were spent in the number pattern, which tried five long alternatives at every character. The filter for texts with a form of address took another 41 s of JVM CPU over 0.51 GB in the same way.
Fix: Both patterns first test how a match has to start: a digit, plus sign, bracket or the head of an IBAN for numbers, a capital and a small letter for titles. What they find is the same.
Effect: at 0.6 GB of input CPU 619 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4677 -> 1020 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 89 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 305 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -36,6 +36,8 @@ TITLES = {
     "": ("Dr", "Prof"),
 }
 _TITLE = r"(?<![\p{L}\p{N}])(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.?\x20+(?=\p{L})"
+#: How every title starts. Tested first, it rules out most places in a text for Spark's filter.
+_TITLE_START = r"(?=\p{Lu}\p{Ll})"
 
 #: Small words inside names, which stay as they are.
 PARTICLES = "von van der den de la di da del du le ten ter zu al bin".split()
@@ -62,6 +64,9 @@ KINDS = {
              r"|[2-9]\d{9})(?![\w-])",
 }
 
+#: What every number starts with, tested before the patterns: most places in a text are ruled out by one character.
+_NUMBER_START = r"(?=[\dA-Z+(])(?=[\d+(]|[A-Z]{2}\d{2})"
+
 #: Sounds that names are built from, by script; other scripts reuse letters near the original ones.
 SOUNDS = {"LATIN": ("bdfghklmnprstvz", "aeiou"), "CYRILLIC": ("бвгдзклмнпрстф", "аеиоу"), "GREEK": ("βγδκλμνπρστφ", "αειου")}
 FEMALE_END = {"LATIN": "a", "CYRILLIC": "а", "GREEK": "α"}
@@ -70,7 +75,8 @@ MALE_END = {"LATIN": "n", "CYRILLIC": "н", "GREEK": "ς"}
 
 @lru_cache(1)
 def _patterns() -> tuple[re.Pattern, regex.Pattern, regex.Pattern, re.Pattern]:
-    numbers = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items() if kind != "email"), re.A)
+    kinds = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items() if kind != "email")
+    numbers = re.compile(f"{_NUMBER_START}(?:{kinds})", re.A)
     return numbers, regex.compile(_NAME), regex.compile(_LETTERS), re.compile(KINDS["email"], re.A)
 
 
@@ -209,7 +215,7 @@ def name_width(texts: DataFrame, key: bytes = KEY) -> int:
         for frame in frames:
             yield pd.DataFrame([p for text in frame["text"] for p in name_genders(text).items()], columns=["part", "gender"])
 
-    titled = texts.where(F.col("text").rlike(_TITLE))
+    titled = texts.where(F.col("text").rlike(_TITLE_START + _TITLE))
     names = stored(titled.mapInPandas(parts, "part string, gender string").distinct(), "names")
     if names.isEmpty():
         return 2
