@@ -94,6 +94,16 @@ def test_removed_ids_read_the_old_index_once(spark, tmp_out):
     assert ran.count("FileScan parquet [old_question_id") == 2, ran     # the rows and the keys of the index
 
 
+def test_last_batch_is_found_by_its_files(spark, tmp_out):
+    folder = f"{tmp_out}/batch_id=99/a log"     # a folder of that name further up doesn't count
+    keys = spark.createDataFrame([(1,)], "old_question_id bigint")
+    changelog.write_batch(keys.limit(0), folder, "keys", changelog.EMPTY_BATCH)
+    assert changelog.last_batch(spark, folder, "keys") == changelog.EMPTY_BATCH
+    changelog.write_batch(keys, folder, "keys", 2)
+    changelog.write_batch(keys.limit(0), folder, "keys", 10)
+    assert changelog.last_batch(spark, folder, "keys") == 10
+
+
 def test_state_of_the_language_index_follows_the_cores(spark, tmp_out):
     qs, ss, work = arriving(spark, f"{tmp_out}/q", [question("a", 1, 1, "q1", 1)]), f"{tmp_out}/s", f"{tmp_out}/work"
     spark.createDataFrame([], struct_type(SOLUTION_DOCS)).write.parquet(ss)

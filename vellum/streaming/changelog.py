@@ -52,9 +52,9 @@ def read_log(spark: SparkSession, root: str, log: str, schema: T.StructType | No
 
 
 def last_batch(spark: SparkSession, root: str, log: str) -> int:
-    """The highest batch with rows."""
-    last = read_log(spark, root, log).agg(F.max(BATCH)).first()[0]
-    return EMPTY_BATCH if last is None else last
+    """The highest batch written, from the names of its files: no batch is read for it."""
+    files = read_log(spark, root, log).inputFiles()
+    return max((int(file.rsplit(f"/{BATCH}=", 1)[1].split("/")[0]) for file in files), default=EMPTY_BATCH)
 
 
 def latest_rows(log: DataFrame, key: list[str]) -> DataFrame:
